@@ -20,10 +20,14 @@ _RN = "__rn"
 
 
 def _order_cols(order: Sequence[str | Column], descending: bool = False) -> list[Column]:
+    """Column names sort ascending (or descending), nulls last; Columns are used as given."""
     out = []
     for o in order:
-        c = F.col(o) if isinstance(o, str) else o
-        out.append(c.desc_nulls_last() if descending else c.asc_nulls_last())
+        if isinstance(o, str):
+            c = F.col(o)
+            out.append(c.desc_nulls_last() if descending else c.asc_nulls_last())
+        else:
+            out.append(o)
     return out
 
 
