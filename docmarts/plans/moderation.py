@@ -38,3 +38,16 @@ def moderation_backlog_age(spark: SparkSession, source_dir: str, as_of: str = "2
               .when(age <= 1, "0-1").when(age <= 7, "2-7").when(age <= 30, "8-30").otherwise("31+"))
     return r.groupBy("lang", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("reviews"), F.min("submitted_at").alias("oldest"))
+
+
+def near_duplicate_reviews(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Pairs of different reviews whose 3-word shingle sets have Jaccard index >= ``threshold``."""
+    from docmarts.operators.cleaning import dedup_first
+    from docmarts.operators.similarity import near_duplicates, shingle_sets, words
+    from docmarts.session import shared_dir
+    shared_dir(spark)
+    r = dedup_first(raw(spark, source_dir, "moderation_queue"), ["review_id"])
+    tokens = r.select("review_id", words(F.coalesce("content", F.lit(""))).alias("w"))
+    sets = shingle_sets(tokens, "review_id", "w")
+    pairs = near_duplicates(sets, "review_id", "shingles", threshold)
+    return pairs.select(F.col("a").alias("review_a"), F.col("b").alias("review_b"), "jaccard")
