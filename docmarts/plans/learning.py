@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmarts.functions.text import normalize_label
@@ -78,3 +78,84 @@ def ticket_issue_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     names = F.array(*[F.lit(x) for x in labels])
     return scored.select("ticket_id", F.element_at(names, F.col("prediction").cast("int") + 1)
                          .alias("predicted_issue"))
+
+
+# Weight of each interaction kind in a user's product scores.
+ACTION_WEIGHTS = {"view": 1.0, "add_to_cart": 3.0, "purchase": 5.0}
+
+
+def interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(event_id, user_id, product_id, event_time, event_type) of views, cart additions and purchases."""
+    from docmarts.plans.events import ENGAGEMENT_TYPES, events
+    from docmarts.functions.details import parse_details
+    ev = events(spark, source_dir).where(
+        F.col("event_type").isin(*ENGAGEMENT_TYPES) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    return ev.select("event_id", "user_id", parse_details("details")["product_id"].alias("product_id"),
+                     "event_time", "event_type").where(F.col("product_id").isNotNull())
+
+
+def holdout_split(inter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's latest purchase (ties: higher event id) held out; the rest trains."""
+    purchases = inter.where(F.col("event_type") == "purchase")
+    held = dedup_latest(purchases, ["user_id"], ["event_time", "event_id"])
+    train = inter.join(held.select("event_id"), "event_id", "left_anti")
+    return train, held
+
+
+def top_products(train: DataFrame, catalog: DataFrame, k: int = 10, own_slots: int = 1,
+                 pool: int = 30, weights: dict | None = None, decay_days: float = 30.0) -> DataFrame:
+    """A ranked list of ``k`` distinct catalog products for every user with training interactions.
+
+    The list holds the most popular catalog products (interactions over all
+    users), with the last ``own_slots`` places given to the user's own
+    strongest products (weighted, recency-decayed interactions) when they are
+    not already listed.  Popular candidates come from a fixed-size pool
+    attached to each user as an array, so no join of users with products is
+    formed; own candidates are the user's own rows.
+    """
+    weights = weights or ACTION_WEIGHTS
+    w = F.lit(0.0)
+    for kind, value in weights.items():
+        w = F.when(F.col("event_type") == kind, F.lit(value)).otherwise(w)
+    in_catalog = train.join(catalog, "product_id", "left_semi")
+    counts = in_catalog.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.col("n").desc(), F.col("product_id")).limit(pool).collect()
+    if not top:
+        return train.sparkSession.createDataFrame([], "user_id bigint, rank int, product_id bigint")
+    last = in_catalog.groupBy("user_id").agg(F.max("event_time").alias("__last"))
+    age_days = F.datediff(F.col("__last"), F.col("event_time"))
+    own = in_catalog.join(last, "user_id").groupBy("user_id", "product_id").agg(
+        F.sum(w * F.exp(-age_days / F.lit(decay_days))).alias("own"))
+    own_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("own").desc(), "product_id"))
+    # Scores: popular product at pool position p gets pool - p; a user's own
+    # product among its best ``own_slots`` lands just below the popular
+    # products that keep their places.
+    cut = pool - (k - own_slots) + 0.5
+    own_best = own.withColumn("__r", own_rank).where(F.col("__r") <= own_slots) \
+        .select("user_id", "product_id", (F.lit(cut) - F.col("__r") / F.lit(own_slots + 1)).alias("score"))
+    users = train.select("user_id").distinct()
+    fill = users.select("user_id", F.posexplode(F.array(*[F.lit(r["product_id"]) for r in top]))
+                        .alias("__p", "product_id")) \
+        .select("user_id", "product_id", (F.lit(pool) - F.col("__p")).cast("double").alias("score"))
+    cand = fill.unionByName(own_best).groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(
+        Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id")))
+    return cand.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k) \
+        .select("user_id", "rank", "product_id")
+
+
+def recommend_products_implicit(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top-``k`` product lists per user from implicit feedback, stored as the recommendation table.
+
+    Each user's latest purchase is held out of training so the lists can be
+    evaluated against it.
+    """
+    from docmarts.session import run_dir
+    from docmarts.sinks.tables import replace_table
+    from docmarts.sources.collections import read_table
+    catalog = raw(spark, source_dir, "product_price_history").select("product_id").distinct()
+    train, _ = holdout_split(interactions(spark, source_dir))
+    lists = top_products(train, catalog, k)
+    path = f"{run_dir(spark, 'recommendations')}/product_lists"
+    replace_table(lists, path)
+    return read_table(spark, path)
