@@ -93,29 +93,28 @@ def price_intervals(history_raw: DataFrame) -> DataFrame:
 def price_as_of_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each purchase valued at the product's listed price in force on the purchase date.
 
-    A range join on dates is made an equi-join: bounded intervals are listed
-    under each month they touch and purchases probe their own month, so a
-    purchase meets only the few intervals of that month; the open last
-    interval of a product is joined on the product alone.
+    A range join on dates is made an equi-join: every validity interval is
+    listed under each month it touches (the last, open interval up to the
+    month of the latest purchase) and purchases probe their own month, so a
+    purchase meets only the few intervals of that month.  Intervals of a
+    product do not overlap, so one left join leaves one row per purchase.
     """
     from docmarts.plans.events import events, with_details
     ev = events(spark, source_dir).where((F.col("event_type") == "purchase") & F.col("event_time").isNotNull())
     p = with_details(ev).where(F.col("product_id").isNotNull()).select(
-        "event_id", "product_id", "event_time", "amount",
-        F.to_date("event_time").alias("__day"))
+        "event_id", "product_id", "event_time", "amount", F.to_date("event_time").alias("__day"))
     p = p.withColumn("__month", F.trunc("__day", "month"))
+    # Latest purchase day, as a bound for open intervals: a scan of one column.
+    last_day = raw(spark, source_dir, "event_logs").select(
+        F.max(F.to_date(parse_utc("timestamp")))).first()[0]
     iv = price_intervals(raw(spark, source_dir, "product_price_history"))
-    bounded = iv.where(F.col("valid_to").isNotNull()).withColumn(
-        "__month", F.explode(F.sequence(F.trunc("valid_from", "month"),
-                                        F.trunc(F.date_sub("valid_to", 1), "month"),
+    end = F.coalesce(F.col("valid_to"), F.date_add(F.lit(last_day), 1)) if last_day else F.col("valid_to")
+    months = iv.where(F.col("valid_from") < end).withColumn(
+        "__month", F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc(F.date_sub(end, 1), "month"),
                                         F.expr("INTERVAL 1 MONTH"))))
-    open_ended = iv.where(F.col("valid_to").isNull())
-    hit_bounded = p.join(bounded, ["product_id", "__month"]).where(
-        (F.col("valid_from") <= F.col("__day")) & (F.col("__day") < F.col("valid_to"))) \
-        .select("event_id", "price", "valid_from")
-    hit_open = p.join(open_ended, "product_id").where(F.col("valid_from") <= F.col("__day")) \
-        .select("event_id", "price", "valid_from")
-    hits = hit_bounded.unionByName(hit_open)
-    return p.join(hits, "event_id", "left").select(
-        "event_id", "product_id", "event_time", "amount",
-        F.col("price").alias("price_as_of"), F.col("valid_from").alias("change_date"))
+    hit = (p["product_id"] == months["product_id"]) & (p["__month"] == months["__month"]) \
+        & (months["valid_from"] <= p["__day"]) \
+        & (months["valid_to"].isNull() | (p["__day"] < months["valid_to"]))
+    return p.join(months, hit, "left").select(
+        p["event_id"], p["product_id"], p["event_time"], p["amount"],
+        months["price"].alias("price_as_of"), months["valid_from"].alias("change_date"))

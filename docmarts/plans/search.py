@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmarts.functions.numbers import ratio_half_up
-from docmarts.functions.text import normalize_term
+from docmarts.functions.text import with_term
 from docmarts.functions.times import parse_utc
 from docmarts.operators.cleaning import dedup_first
 from docmarts.plans.common import raw
@@ -20,11 +20,10 @@ from docmarts.plans.common import raw
 def clean_queries(queries_raw: DataFrame) -> DataFrame:
     """One row per query id with ``query_time`` (UTC) and the normalised ``term``."""
     first = dedup_first(queries_raw, ["query_id"])
-    return first.select(
-        "query_id", "user_id", "results_count", "locale",
+    return with_term(first.select(
+        "query_id", "user_id", "results_count", "locale", "query_text",
         parse_utc("timestamp").alias("query_time"),
-        normalize_term("query_text").alias("term"),
-    )
+    ), "query_text").drop("query_text")
 
 
 def search_queries(spark: SparkSession, source_dir: str) -> DataFrame:
