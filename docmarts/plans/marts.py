@@ -4,8 +4,8 @@ Support efficiency: daily ticket counts by status and mean resolution time per
 issue type, each row carrying its month's totals.  One partial/final
 aggregate, then a window over the (small) daily rows, then a sort.
 
-User activity: one row per user with sessions.  The original definition
-aggregates after three one-to-many left joins, which repeats every session
+User activity: one row per user with sessions.  The published mart is
+defined as an aggregate over three one-to-many left joins, which repeats every session
 ``m = max(q,1) * max(t,1) * max(r,1)`` times (q, t, r: the user's query,
 ticket and recommendation rows).  Counts and sums grow by ``m``; min, max,
 mean and distinct counts do not.  So each side is reduced to one row per user
@@ -87,7 +87,7 @@ def user_activity(sessions: DataFrame, queries: DataFrame, tickets: DataFrame,
                   recommendations: DataFrame, multiply: bool = True) -> DataFrame:
     """The user activity mart from staged tables.
 
-    ``multiply=True`` reproduces the original definition, session count and
+    ``multiply=True`` gives the join-then-aggregate definition, session count and
     total duration multiplied by the other sides' row counts; ``False`` gives
     true per-user totals.  Null ``user_id`` is one row and matches nothing.
     """
@@ -166,7 +166,7 @@ def _user_activity_job(spark, source_dir: str, multiply: bool) -> DataFrame:
 
 
 def mart_user_activity(spark, source_dir: str) -> DataFrame:
-    """User activity mart as originally defined (session totals multiplied)."""
+    """User activity mart by its join-then-aggregate definition (session totals multiplied)."""
     return _user_activity_job(spark, source_dir, True)
 
 
