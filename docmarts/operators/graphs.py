@@ -20,6 +20,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     and D the rank held by pages without out-edges.  Iterates to ``tol``
     (largest change) and returns (page, rank), ranks summing to 1.
     """
+    from docmarts.session import shared_dir
+    shared_dir(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page"))).distinct()
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
@@ -56,6 +58,8 @@ def connected_components(edges: DataFrame, max_iter: int = 100, checkpoint_every
     map-side combining, so a node with huge degree costs one partial row per
     task.
     """
+    from docmarts.session import shared_dir
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col("a").cast("long").alias("u"), F.col("b").cast("long").alias("v")) \
         .where(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()

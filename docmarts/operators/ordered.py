@@ -47,6 +47,8 @@ def sessionize(df: DataFrame, key: str, time: str, gap_minutes: float = 30.0,
     flagged = flagged.withColumn("__within", F.sum("__new").over(running)) \
         .select(key, _B, time, "__new", "__within")
     if checkpoint:
+        from docmarts.session import shared_dir
+        shared_dir(df.sparkSession)
         flagged = flagged.checkpoint(eager=True)
 
     starts = flagged.groupBy(key, _B).agg(F.sum("__new").alias("__n_new"))

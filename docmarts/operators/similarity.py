@@ -28,6 +28,8 @@ def shingle_sets(df: DataFrame, id_col: str, words_col: str, n: int = 3) -> Data
     every element.  The sets are written to the checkpoint folder, since
     hashing and scoring read them again.
     """
+    from docmarts.session import shared_dir
+    shared_dir(df.sparkSession)
     w = F.col(words_col)
     count = F.size(w) - n + 1
     grams = F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))),

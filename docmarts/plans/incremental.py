@@ -25,6 +25,8 @@ def apply_load(spark: SparkSession, store_dir: str, load: dict[str, DataFrame])
     docs = {n: df for n, df in load.items() if n in USER_ACTIVITY_INPUTS and not df.isEmpty()}
     if not docs:
         return read_table(spark, mart_path) if table_exists(spark, mart_path) else None
+    from docmarts.session import shared_dir
+    shared_dir(spark)
     load_id = new_load_id()
     for name, df in docs.items():
         append_table(df, f"{store_dir}/received/{name}", load_id)
