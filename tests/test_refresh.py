@@ -34,3 +34,22 @@ def test_refresh_keeps_mart_on_failure_and_reuses_staged_rows_on_empty_input(spa
     _export(spark, src, [])
     again = refresh_support_efficiency(spark, src, staged, mart).collect()
     assert [(r["issue_type"], r["total_tickets"]) for r in again] == [("billing", 1)]
+
+
+def test_mart_layouts_prune_lookups(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from docmarts.plans.refresh import refresh_user_activity
+    base = tempfile.mkdtemp(prefix="docmarts-layout-")
+    support = refresh_support_efficiency(spark, small_dir, os.path.join(base, "staged"),
+                                         os.path.join(base, "mart", "support"))
+    month = support.where(F.col("created_month").isNotNull()).first()["created_month"]
+    lookup = read_table(spark, os.path.join(base, "mart", "support")).where(F.col("created_month") == month)
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_month" in plan
+    users = refresh_user_activity(spark, small_dir, os.path.join(base, "staged2"), os.path.join(base, "mart", "users"))
+    some_user = users.where(F.col("user_id").isNotNull()).first()["user_id"]
+    by_user = read_table(spark, os.path.join(base, "mart", "users")).where(F.col("user_id") == some_user)
+    plan = by_user._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id," in plan
+    assert by_user.count() == 1
