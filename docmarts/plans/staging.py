@@ -150,11 +150,11 @@ def replicate(spark: SparkSession, raw_path: str, table_path: str, spec: Dataset
         spec = SPECS[spec]
     if raw is None:
         raw = read_collection(spark, raw_path, spec.name, fmt=fmt, options=options)
-    if raw.isEmpty():
+    extracted = raw.count()
+    if extracted == 0:
         old = read_table(spark, table_path) if table_exists(spark, table_path) else None
         empty = transform(raw, spec)
         return LoadResult(spec.name, 0, 0, 0, old if old is not None else empty, False)
-    extracted = raw.count()
     cleaned = transform(raw, spec)
     if spec.write == "append":
         if skip_existing:
