@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmarts.session import saved
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 200,
              checkpoint_every: int = 5) -> DataFrame:
@@ -43,46 +45,49 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("__old")))).first()[0]
         ranks.unpersist()
         ranks = new.drop("__old")
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("page", "rank")
+        if delta is None or delta < tol:
+            return ranks.select("page", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100, checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph ``edges(a, b)`` of long node ids.
 
-    Alternates the large-star and small-star steps (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", SoCC 2014) until the edge set stops
-    changing; every node then points at the least node of its component.
-    Returns (node, component).  Neighbour minima are aggregates with
-    map-side combining, so a node with huge degree costs one partial row per
-    task.
+    Each round points every node at the least node of its neighbourhood,
+    follows the pointers to their roots by repeated doubling, and replaces the
+    nodes on the edges by their roots; edges inside a tree vanish.  It ends
+    when no edge is left, so the result is always complete.  Neighbour minima
+    combine on the map side, and every join reads saved tables on both sides,
+    so Spark splits the rows of a hub or of a giant component over tasks.
+    Returns (node, component), component being the least node reachable;
+    nodes whose only edge is a loop, and null ends, are left out.
     """
-    from docmarts.session import shared_dir
-    shared_dir(edges.sparkSession)
-    e = edges.select(F.col("a").cast("long").alias("u"), F.col("b").cast("long").alias("v")) \
-        .where(F.col("u") != F.col("v"))
-    e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    e = e.checkpoint(eager=True)
-    for i in range(max_iter):
-        # Large star: link every larger neighbour of u to the least of u's neighbourhood.
-        sym = e.select("u", "v").union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = sym.join(m, "u").where(F.col("v") > F.col("u")) \
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
-        large = large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-        # Small star: link u and its smaller neighbours to the least of them.
-        down = large.select(F.col("v").alias("u"), F.col("u").alias("v"))
-        m2 = down.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        small = down.join(m2, "u").select(F.col("v").alias("x"), "m") \
-            .union(m2.select(F.col("u").alias("x"), "m")).where(F.col("x") != F.col("m"))
-        nxt = small.select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")).distinct()
-        nxt = nxt.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        changed = not (nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty())
-        e.unpersist()
-        e = nxt
-        if not changed:
-            break
-    roots = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    centers = e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
-    return roots.unionByName(centers).groupBy("node").agg(F.min("component").alias("component"))
+    links = edges.select(F.col("a").cast("long").alias("u"), F.col("b").cast("long").alias("v")) \
+        .where("u <> v").distinct()
+    links = saved(links, "component-links")
+    found = None
+    while not links.isEmpty():
+        both = links.union(links.select("v", "u"))
+        trees = saved(both.groupBy(F.col("u").alias("node"))
+                      .agg(F.least(F.min("v"), F.col("u")).alias("root")), "component-trees")
+        while True:
+            above = trees.select(F.col("node").alias("root"), F.col("root").alias("top"))
+            jumped = saved(trees.join(above, "root").select("node", "root", "top"), "component-jumps")
+            trees = jumped.select("node", F.col("top").alias("root"))
+            if jumped.where("root <> top").isEmpty():
+                break
+        if found is None:
+            found = trees
+        else:
+            higher = trees.select(F.col("node").alias("root"), F.col("root").alias("top"))
+            found = saved(found.join(higher, "root", "left")
+                          .select("node", F.coalesce("top", "root").alias("root")), "component-roots")
+        for end in ("u", "v"):
+            links = saved(links.join(trees.withColumnRenamed("node", end), end)
+                          .select(F.col("root").alias(end), "v" if end == "u" else "u"), "component-ends")
+        links = saved(links.where("u <> v")
+                      .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(),
+                      "component-links")
+    if found is None:
+        return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return found.select("node", F.col("root").alias("component"))
