@@ -35,8 +35,8 @@ from docmarts.llm.text_arrays import flat_bytes, mix, shingle_sets, slices, word
 from docmarts.operators.graphs import connected_components
 from docmarts.session import saved
 
-ORDER_BITS = 20
-COUNTED = 2_000_000
+ORDER_BITS = 22
+COUNTED = 4_000_000
 REMEMBERED = 500_000
 
 
@@ -89,33 +89,36 @@ def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
 def profile(docs: DataFrame, width: int) -> DataFrame:
     """Rows (row_key, doc_id, set_id, size) of documents, and (bucket, seen) of shingles met often.
 
-    ``seen`` counts, for shingles found in three sets of some stretch of the
-    input, the sets holding them.  It only serves to order shingles.
+    ``seen`` counts, for shingles found in two different sets of some stretch
+    of the input, the sets holding them.  It only serves to order shingles.
     """
     schema = "row_key long, doc_id long, set_id long, size long, bucket int, seen long"
 
-    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, seen = np.unique(np.concatenate(sets), return_counts=True)
-        buckets = (shingles[seen > 2] >> np.uint64(64 - ORDER_BITS)).astype(np.int32)
+    def often(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        shingles, seen = np.unique(np.concatenate([*sets.values()]), return_counts=True)
+        buckets = (shingles[seen > 1] >> np.uint64(64 - ORDER_BITS)).astype(np.int32)
         none = pa.nulls(len(buckets), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [none, none, none, none, pa.array(buckets), pa.array(seen[seen > 2].astype(np.int64))],
+            [none, none, none, none, pa.array(buckets), pa.array(seen[seen > 1].astype(np.int64))],
             names=["row_key", "doc_id", "set_id", "size", "bucket", "seen"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
+        held, count = {}, 0
         for batch in slices(batches):
             sets = list(_sets(batch, width))
+            ids = [_set_id(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_key"), batch.column("doc_id"), pa.array([_set_id(s) for s in sets], pa.int64()),
+                [batch.column("row_key"), batch.column("doc_id"), pa.array(ids, pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()),
                  pa.nulls(len(sets), pa.int64())],
                 names=["row_key", "doc_id", "set_id", "size", "bucket", "seen"])
-            held += sets
-            count += sum(map(len, sets))
+            for set_id, members in zip(ids, sets):
+                if set_id not in held:
+                    held[set_id] = members
+                    count += len(members)
             if count > COUNTED:
                 yield often(held)
-                held, count = [], 0
+                held, count = {}, 0
         if held:
             yield often(held)
 
@@ -205,14 +208,20 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     entries = list_entries(docs.select("text"), ranks, light, width, percent)
     in_list = Window.partitionBy("key")
+    # Of the lists, only those of several sets matter; ``shared`` is how many of them a set is in.
     lists = saved(entries.withColumn("pivot", F.min("set_id").over(in_list))
                   .withColumn("last", F.max("set_id").over(in_list))
-                  .where("pivot <> last").drop("last").distinct(), "join-lists")
+                  .where("pivot <> last").drop("last")
+                  .repartition("set_id").dropDuplicates(["set_id", "key"])
+                  .withColumn("shared", F.count("*").over(Window.partitionBy("set_id"))), "join-lists")
 
+    # Of the sets that lead its lists, each set is compared with the one it meets most and with the least one.
     to_pivot = lists.where("set_id <> pivot").groupBy(F.col("set_id").alias("a"), F.col("pivot").alias("b")) \
         .agg(F.count("*").alias("met"), F.first("size").alias("size"), F.min("rest").alias("rest")) \
-        .where(f"rest < 0 or met >= size * {(100 - percent) / 400}")
-    links = _verified(docs, rows, saved(to_pivot.select("a", "b"), "join-pairs"), width, percent)
+        .where(f"rest < 0 or met >= size * {(100 - percent) / 400}") \
+        .groupBy("a").agg(F.max_by("b", "met").alias("most"), F.min("b").alias("least")) \
+        .select("a", F.explode(F.array_distinct(F.array("most", "least"))).alias("b"))
+    links = _verified(docs, rows, saved(to_pivot, "join-pairs"), width, percent)
     parts = saved(connected_components(links), "join-parts")
 
     own = parts.select(F.col("node").alias("set_id"), F.col("component").alias("part"))
@@ -223,17 +232,31 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
                  .where("parts > 1").select("key", "main"), "join-main")
     stray = saved(members.join(main, "key").where("part <> main"), "join-stray")
     need = overlap("l.size", "r.size", percent)
+    # Linked sets meet in at least so many lists of first shingles.
+    least = f"{need} - ceil({percent} * greatest(l.size, r.size) / 100D - 1e-9) + 1"
     pairs = stray.alias("l").join(members.alias("r"), F.expr(
         "l.key = r.key and l.part <> r.part and (r.part = l.main or l.set_id < r.set_id)"
         f" and {percent} * greatest(l.size, r.size) <= 100 * least(l.size, r.size)"
-        f" and if(l.rest < 0 or r.rest < 0, l.rest = r.rest and -l.rest >= {need}, true)")) \
+        f" and if(l.rest < 0 or r.rest < 0, l.rest = r.rest and -l.rest >= {need},"
+        f" least(l.shared, r.shared) >= {least})")) \
         .groupBy(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")) \
         .agg(F.count("*").alias("met"), F.max(F.least("l.rest", "r.rest")).alias("rest"),
-             F.min("l.rest").alias("subset"), F.first(F.expr(need)).alias("need"),
-             F.first(F.expr(f"ceil({percent} * greatest(l.size, r.size) / 100D - 1e-9)")).alias("later")) \
-        .where("subset < 0 or rest >= need and met > need - later")
-    more = _verified(docs, rows, saved(pairs.select("a", "b"), "join-rest-pairs"), width, percent)
-    parts = saved(connected_components(links.union(more)), "join-components")
+             F.min("l.rest").alias("subset"), F.first(F.expr(need)).alias("need"), F.first(F.expr(least)).alias("least")) \
+        .where("subset < 0 or rest >= need and met >= least")
+    pairs = saved(pairs.select("a", "b", "met"), "join-rest-pairs")
+    # Best partners first: most other pairs then lie within one component and need no look at their sets.
+    best = pairs.groupBy("a").agg(F.max_by("b", "met").alias("b")) \
+        .union(pairs.groupBy("b").agg(F.max_by("a", "met").alias("a")).select("a", "b")).distinct()
+    best = saved(best, "join-best-pairs")
+    links = links.union(_verified(docs, rows, best, width, percent))
+    parts = saved(connected_components(links), "join-parts")
+    part = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part"))
+    apart = pairs.join(part("a"), "a", "left").join(part("b"), "b", "left") \
+        .where("coalesce(a_part, a) <> coalesce(b_part, b)").select("a", "b").join(best, ["a", "b"], "left_anti")
+    apart = saved(apart, "join-last-pairs")
+    if not apart.isEmpty():
+        links = links.union(_verified(docs, rows, apart, width, percent))
+        parts = saved(connected_components(links), "join-parts")
 
     parts = parts.select(F.col("node").alias("set_id"), "component")
     return saved(rows.join(parts, "set_id", "left").select(
