@@ -202,13 +202,14 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, pieces: str = "piece_ids",
     docs = docs.drop(pieces, *([decoded] if decoded else []))
     schema = docs.withColumn(pieces, F.array().cast("array<int>"))
     schema = (schema.withColumn(decoded, F.lit("")) if decoded else schema).schema
+    columns = docs.columns
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE):
             ids = sent.value.encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in docs.columns), ids, *([sent.value.decode(ids)] if decoded else [])],
+                [*(batch.column(c) for c in columns), ids, *([sent.value.decode(ids)] if decoded else [])],
                 names=schema.names)
 
     return docs.mapInArrow(run, schema)

@@ -26,8 +26,8 @@ def assign(slot_bytes: DataFrame, shards: int, current: DataFrame | None = None,
 
     Slots are taken from the heaviest down.  A slot without a valid shard in
     ``current`` goes to the lightest shard.  A placed one moves there only if
-    its shard is over the mean by more than ``tolerance`` and stays the
-    heavier one.  The one row that this works on holds an entry per slot.
+    its shard is over the mean by more than ``tolerance`` and the lightest one
+    is not so afterwards.  The one row that this works on holds an entry per slot.
     """
     if current is None:
         placed = slot_bytes.withColumn("was", F.lit(-1))
@@ -41,15 +41,15 @@ def assign(slot_bytes: DataFrame, shards: int, current: DataFrame | None = None,
         named_struct(
             'loads', transform(sequence(0, {shards - 1}), i ->
                 aggregate(filter(slots, s -> s.was = i), 0L, (sum, s) -> sum - s.less)),
+            'most', {1 + tolerance} * aggregate(slots, 0L, (sum, s) -> sum - s.less) / {shards},
             'map', cast(array() as array<struct<virtual_slot: int, shard: int>>)),
         (state, s) -> transform(
-            array(if(s.was < 0 or (
-                    state.loads[s.was] > (1 + {tolerance}) * aggregate(slots, 0L, (sum, x) -> sum - x.less) / {shards}
-                    and state.loads[s.was] + s.less >= array_min(state.loads)),
+            array(if(s.was < 0 or (state.loads[s.was] > state.most and array_min(state.loads) - s.less <= state.most),
                 cast(array_position(state.loads, array_min(state.loads)) - 1 as int), s.was)),
             goal -> named_struct(
                 'loads', transform(state.loads, (load, i) ->
                     load + if(i = goal, -s.less, 0L) + if(i = s.was, s.less, 0L)),
+                'most', state.most,
                 'map', concat(state.map, array(named_struct('virtual_slot', s.virtual_slot, 'shard', goal)))))[0]
     ).map) as entry""").select("entry.*")
 

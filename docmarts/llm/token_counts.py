@@ -103,6 +103,7 @@ def counted(docs: DataFrame, counter: Counter) -> DataFrame:
     docs = docs.drop(*new)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema),
                         "n_tokens long, leaf_starts array<long>, token_tree array<long>"])
+    columns = docs.columns
     sent = docs.sparkSession.sparkContext.broadcast(counter)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +123,9 @@ def counted(docs: DataFrame, counter: Counter) -> DataFrame:
                 starts.append(cuts[heads] - origin if b > a else np.zeros(1, np.int64))
                 trees.append(build(np.add.reduceat(counts[:b], heads) if b > a else np.zeros(1, np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in docs.columns), pa.array([int(t[1]) for t in trees], pa.int64()),
+                [*(batch.column(c) for c in columns), pa.array([int(t[1]) for t in trees], pa.int64()),
                  pa.array(starts, pa.list_(pa.int64())), pa.array(trees, pa.list_(pa.int64()))],
-                names=[*docs.columns, *new])
+                names=[*columns, *new])
 
     return docs.mapInArrow(run, schema)
 
@@ -140,6 +141,7 @@ def recounted(docs: DataFrame, counter: Counter) -> DataFrame:
     """
     docs = docs.drop("encoded_bytes")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "encoded_bytes long"])
+    columns = docs.columns
     sent = docs.sparkSession.sparkContext.broadcast(counter)
     state = ["text", "n_tokens", "leaf_starts", "token_tree"]
 
@@ -166,7 +168,7 @@ def recounted(docs: DataFrame, counter: Counter) -> DataFrame:
             kinds = {"text": pa.string(), "n_tokens": pa.int64(), "encoded_bytes": pa.int64()}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(done[c], kinds.get(c, pa.list_(pa.int64()))) if c in done else batch.column(c)
-                 for c in [*docs.columns, "encoded_bytes"]], names=[*docs.columns, "encoded_bytes"])
+                 for c in [*columns, "encoded_bytes"]], names=[*columns, "encoded_bytes"])
 
     return docs.mapInArrow(run, schema)
 
