@@ -36,7 +36,7 @@ from docmarts.operators.graphs import connected_components
 from docmarts.session import saved
 
 ORDER_BITS = 22
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 REMEMBERED = 500_000
 
 

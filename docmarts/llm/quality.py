@@ -49,16 +49,17 @@ def sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 6, alpha: float = 0.5, beta: float = 1.0,
+def fit(batches: Iterable[pa.RecordBatch], epochs: int = 6, alpha: float = 0.5, beta: float = 1.0,
         l1: float = 0.2, l2: float = 0.01) -> np.ndarray:
-    """Weights of all hashed n-grams, the last being the intercept."""
+    """Weights of all hashed n-grams, the last being the intercept, from rows of text and label."""
     size = (1 << BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
     examples = []
-    ids, first = features(texts)
-    for start, end, label in zip(first[:-1], first[1:], labels):
-        own, counts = np.unique(ids[start:end], return_counts=True)
-        examples.append((np.append(own, size - 1), np.append(counts * (SCALE / max(end - start, 1)), 1.0), label))
+    for batch in slices(batches):
+        ids, first = features(batch.column("text"))
+        for start, end, label in zip(first[:-1], first[1:], batch.column("label").to_pylist()):
+            own, counts = np.unique(ids[start:end], return_counts=True)
+            examples.append((np.append(own, size - 1), np.append(counts * (SCALE / max(end - start, 1)), 1.0), label))
 
     def weights(i):
         return np.where(np.abs(z[i]) <= l1, 0.0,
@@ -98,8 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> np.ndarray:
         if table.num_rows:
             table = table.sort_by("doc_id").combine_chunks()
             order = np.argsort(mix(table["doc_id"].to_numpy().view(np.uint64)), kind="stable")
-            table = table.take(order)
-            w = fit(pa.concat_arrays(table["text"].cast(pa.large_string()).chunks), table["label"].to_numpy())
+            w = fit(table.take(order).to_batches())
             used = np.flatnonzero(w)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(w[used])], names=["i", "weight"])
 

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from docmarts.llm.text_arrays import flat_bytes, slices
 
 MARK = "▁"
-REMEMBERED = 600_000
-SLICE = 8 << 20
+REMEMBERED = 250_000
+SLICE = 4 << 20
 
 
 class Vocabulary:

@@ -28,6 +28,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

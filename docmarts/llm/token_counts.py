@@ -23,8 +23,8 @@ from docmarts.llm.text_arrays import SPACES, flat_bytes, slices
 #: How the rank files of these vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_WORDS = 64
-REMEMBERED = 500_000
-SLICE = 8 << 20
+REMEMBERED = 250_000
+SLICE = 4 << 20
 
 
 class Counter:
