@@ -23,12 +23,12 @@ from docmarts.functions.text import (
     normalize_label,
     with_term,
 )
-from docmarts.functions.details import DETAILS_SCHEMA, parse_details, is_json_object
+from docmarts.functions.details import parse_details, is_json_object
 
 __all__ = [
     "ISO_8601_PATTERN", "bad_time_text", "parse_utc", "parse_utc_strict", "parse_utc_date",
     "format_day_first", "format_month", "minutes_between_micros", "micros_between",
     "round_half_up", "ratio_half_up", "minutes_half_up", "exact_decimal",
     "array_to_text", "normalize_term", "normalize_label", "with_term",
-    "DETAILS_SCHEMA", "parse_details", "is_json_object",
+    "parse_details", "is_json_object",
 ]

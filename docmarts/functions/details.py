@@ -22,13 +22,22 @@ DETAILS_FIELDS = [
     ("retry", "boolean"),
 ]
 
-DETAILS_SCHEMA = ", ".join(f"{n} {t}" for n, t in DETAILS_FIELDS)
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _read_as(kind: str) -> str:
+    """JSON text readers turn any value into a string, so string fields keep their JSON type first."""
+    return "variant" if kind == "string" else kind
+
+
+def _typed(value: Column, kind: str) -> Column:
+    if kind != "string":
+        return value
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def is_json_object(c) -> Column:
     """True when the text is a valid JSON object; false for other text, null for null."""
     c = _col(c)
@@ -41,17 +50,18 @@ def parse_details(c) -> Column:
     Null, '' or text that is not a JSON object gives a struct of nulls.
     """
     c = _col(c)
-    fast = F.from_json(c, DETAILS_SCHEMA)
+    strict = {"allowNonNumericNumbers": "false"}
+    fast = F.from_json(c, ", ".join(f"{n} {_read_as(t)}" for n, t in DETAILS_FIELDS), strict)
     keys = F.json_object_keys(c)
     known = F.array(*[F.lit(n) for n, _ in DETAILS_FIELDS])
     all_null = F.lit(True)
     for n, _ in DETAILS_FIELDS:
         all_null = all_null & fast[n].isNull()
     needs_slow = keys.isNotNull() & all_null & F.arrays_overlap(keys, known)
-    slow = F.struct(*[F.from_json(c, f"{n} {t}")[n].alias(n) for n, t in DETAILS_FIELDS])
+    slow = F.struct(*[_typed(F.from_json(c, f"{n} {_read_as(t)}", strict)[n], t).alias(n) for n, t in DETAILS_FIELDS])
     empty = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in DETAILS_FIELDS])
     return (
         F.when(keys.isNull(), empty)
         .when(needs_slow, slow)
-        .otherwise(F.struct(*[fast[n].alias(n) for n, _ in DETAILS_FIELDS]))
+        .otherwise(F.struct(*[_typed(fast[n], t).alias(n) for n, t in DETAILS_FIELDS]))
     )

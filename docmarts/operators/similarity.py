@@ -46,10 +46,6 @@ def near_duplicates(df: DataFrame, id_col: str, set_col: str, threshold: float =
     candidates with probability 0.9996 and pairs at 0.5 with 0.47.
     """
     k = bands * rows
-    # Hashing is CPU-bound per row: spread small inputs over all cores.
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
     seeds = F.array(*[F.lit(seed * 1000 + i) for i in range(k)])
     sig = F.transform(seeds, lambda s: F.array_min(F.transform(F.col(set_col), lambda x: F.xxhash64(x, s))))
     signed = df.select(id_col, set_col).where(F.size(set_col) > 0).select(id_col, sig.alias("__sig"))

@@ -1,8 +1,8 @@
 """Keep the corrected user activity mart current as documents arrive in loads.
 
 Each load's raw documents are appended to the received-document tables.  The
-users touched by the load (any user id in its documents of the four inputs)
-have their mart rows recomputed from everything received so far; all other
+users touched by the load (any user id that a document with one of its
+business keys names, now or before) have their mart rows recomputed from everything received so far; all other
 rows are kept.  A load without documents changes nothing, and the final mart
 does not depend on how documents were split into loads.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmarts.plans.marts import USER_ACTIVITY_COLUMNS, user_activity
+from docmarts.plans.profiles import BUSINESS_KEYS
 from docmarts.plans.refresh import USER_ACTIVITY_INPUTS
 from docmarts.plans.staging import SPECS, transform
 from docmarts.sinks.tables import LOAD_ID, append_table, new_load_id, replace_table, table_exists
@@ -31,8 +32,12 @@ def apply_load(spark: SparkSession, store_dir: str, load: dict[str, DataFrame])
     for name, df in docs.items():
         append_table(df, f"{store_dir}/received/{name}", load_id)
     touched = None
-    for df in docs.values():
-        u = df.select("user_id").distinct()
+    for name, df in docs.items():
+        # All owners of the keys that arrive: a document from before may lose its place to one of these.
+        key = BUSINESS_KEYS[name]
+        keys = df.select(F.col(key).alias("__key")).distinct()
+        received = read_table(spark, f"{store_dir}/received/{name}")
+        u = received.join(keys, received[key].eqNullSafe(keys["__key"]), "left_semi").select("user_id").distinct()
         touched = u if touched is None else touched.union(u)
     touched = touched.distinct().checkpoint(eager=True)
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from docmarts.functions.numbers import ratio_half_up
 from docmarts.functions.times import bad_time_text, parse_utc
 from docmarts.operators.cleaning import distinct_documents
-from docmarts.plans.common import raw
+from docmarts.plans.common import raw, raw_path
 from docmarts.sources.collections import COLLECTIONS
 
 USER_TABLES = ["event_logs", "user_sessions", "search_queries", "support_tickets",
@@ -97,29 +97,31 @@ def conflicting_replays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business keys that arrive as several differing documents, per collection.
 
     Documents differ when any field other than ``_id`` and ``_seq`` differs;
-    the content is compared as canonical JSON of those fields, and a key has
-    differing documents exactly when its least and greatest content differ,
-    so no distinct count is needed.
+    the content is compared by two 64-bit digests of its JSON text, and a key
+    has differing documents when the least and greatest digest differ, so no
+    distinct count is needed.
     """
     out = None
     for name, key in BUSINESS_KEYS.items():
         docs = distinct_documents(raw(spark, source_dir, name)).where(F.col(key).isNotNull())
         fields = [c for c in docs.columns if c not in ("_id", "_seq")]
-        content = F.to_json(F.struct(*[F.col(f"`{c}`") for c in fields]))
+        content = F.to_json(F.struct(*[F.col(f"`{c}`") for c in fields]),
+                            {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        digests = [F.xxhash64(content), F.xxhash64(F.lit(1), content)]
         per_key = docs.groupBy(F.col(key).cast("string").alias("key_value")).agg(
             F.count(F.lit(1)).alias("documents"),
             F.min("_seq").alias("first_seq"),
             F.max("_seq").alias("last_seq"),
-            F.min(content).alias("__lo"),
-            F.max(content).alias("__hi"),
-        ).where(F.col("__lo") != F.col("__hi")).select(
+            *[F.min(d).alias(f"__lo{i}") for i, d in enumerate(digests)],
+            *[F.max(d).alias(f"__hi{i}") for i, d in enumerate(digests)],
+        ).where("__lo0 <> __hi0 or __lo1 <> __hi1").select(
             F.lit(name).alias("table_name"), "key_value", "documents", "first_seq", "last_seq")
         out = per_key if out is None else out.unionByName(per_key)
     return out
 
 
 def _quality_rows(df: DataFrame, table: str) -> DataFrame:
-    """Unpivot a raw table to (table, column, value text, empty, bad time) per cell."""
+    """Unpivot a raw table to (table, column, digest of the value, empty, bad time) per cell."""
     cells = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -133,7 +135,8 @@ def _quality_rows(df: DataFrame, table: str) -> DataFrame:
             text, empty = c.cast("string"), F.lit(False)
         bad = bad_time_text(c) if (f.name in TIME_TEXT_COLUMNS and isinstance(f.dataType, T.StringType)) \
             else F.lit(False)
-        cells.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("value"),
+        digest = F.when(text.isNotNull(), F.xxhash64(text))
+        cells.append(F.struct(F.lit(f.name).alias("column_name"), digest.alias("value"),
                               F.coalesce(empty, F.lit(False)).alias("empty"),
                               F.coalesce(bad, F.lit(False)).alias("bad")))
     return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*cells)).alias("cell")) \
@@ -143,7 +146,8 @@ def _quality_rows(df: DataFrame, table: str) -> DataFrame:
 def raw_quality_report_of(spark: SparkSession, source_dir: str) -> DataFrame:
     cells = None
     for name in COLLECTIONS:
-        q = _quality_rows(raw(spark, source_dir, name), name)
+        # As it lies there: no declared column added, no value cast.
+        q = _quality_rows(spark.read.option("mergeSchema", True).parquet(raw_path(source_dir, name)), name)
         cells = q if cells is None else cells.unionByName(q)
     # Grouping on the value first counts distinct values without an Expand
     # and bounds a frequent value to one partial row per task.

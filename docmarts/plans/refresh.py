@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from docmarts.plans.common import raw_path
 from docmarts.plans.marts import support_efficiency, user_activity
 from docmarts.plans.staging import SPECS, LoadResult, replicate
-from docmarts.sinks.tables import LOAD_ID, Layout, replace_table, table_exists
+from docmarts.sinks.tables import LOAD_ID, Layout, new_load_id, replace_table, table_exists
 from docmarts.sources.collections import COLLECTIONS, read_table
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ def stage_collections(spark: SparkSession, source_dir: str, staged_dir: str,
     done: dict[str, LoadResult] = {}
     failed: dict[str, Exception] = {}
     for name in names:
-        def step(name=name):
-            return replicate(spark, raw_path(source_dir, name), f"{staged_dir}/{name}", SPECS[name])
+        def step(name=name, load_id=new_load_id()):
+            return replicate(spark, raw_path(source_dir, name), f"{staged_dir}/{name}", SPECS[name], load_id=load_id)
         try:
             result = with_retry(step, f"stage {name}", 2 if retry else 1)
         except Exception as exc:

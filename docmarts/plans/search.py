@@ -89,8 +89,10 @@ def search_to_purchase_conversion(spark: SparkSession, source_dir: str, window_m
     def bucket(ts):
         return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(width)).cast("long")
 
-    probes = q.select("query_id", "user_id", "query_time",
-                      F.explode(F.array(bucket("query_time"), bucket("query_time") + 1)).alias("__b"))
+    # Without the condition on the term, the texts aren't normalised a second time.
+    asked = search_queries(spark, source_dir).where(F.col("query_time").isNotNull() & F.col("user_id").isNotNull())
+    probes = asked.select("query_id", "user_id", "query_time",
+                          F.explode(F.array(bucket("query_time"), bucket("query_time") + 1)).alias("__b"))
     buys = p.select(F.col("user_id").alias("__u"), F.col("event_time").alias("__t"),
                     bucket("event_time").alias("__pb")).distinct()
     hit = probes.join(

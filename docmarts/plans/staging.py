@@ -139,10 +139,11 @@ class LoadResult:
 
 def replicate(spark: SparkSession, raw_path: str, table_path: str, spec: DatasetSpec | str,
               fmt: str = "parquet", options: dict | None = None, skip_existing: bool = False,
-              raw: DataFrame | None = None) -> LoadResult:
+              raw: DataFrame | None = None, load_id: str | None = None) -> LoadResult:
     """Run one staging load: read, clean, write; returns counts and the rows of this run.
 
-    Empty input skips the write and keeps the previous table.  Counts come
+    Empty input skips the write and keeps the previous table; an appending load
+    then returns no rows.  A retry with the same ``load_id`` appends once.  Counts come
     from parquet metadata of the raw input and of the written rows, so they
     cost no extra pass over the data and are exact under task retries.
     """
@@ -152,15 +153,16 @@ def replicate(spark: SparkSession, raw_path: str, table_path: str, spec: Dataset
         raw = read_collection(spark, raw_path, spec.name, fmt=fmt, options=options)
     extracted = raw.count()
     if extracted == 0:
-        old = read_table(spark, table_path) if table_exists(spark, table_path) else None
+        kept = spec.write != "append" and table_exists(spark, table_path)
+        old = read_table(spark, table_path) if kept else None
         empty = transform(raw, spec)
         return LoadResult(spec.name, 0, 0, 0, old if old is not None else empty, False)
     cleaned = transform(raw, spec)
     if spec.write == "append":
         if skip_existing:
-            folder = append_new_keys(cleaned, table_path, spec.key)
+            folder = append_new_keys(cleaned, table_path, spec.key, load_id)
         else:
-            folder = append_table(cleaned, table_path)
+            folder = append_table(cleaned, table_path, load_id)
         rows = read_table(spark, folder) if table_exists(spark, folder) else cleaned.limit(0)
         loaded = rows.count()
         transformed = loaded if not skip_existing else cleaned.count()

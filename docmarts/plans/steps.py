@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docmarts.functions.numbers import minutes_half_up
 from docmarts.functions.text import array_to_text
-from docmarts.functions.times import format_day_first, format_month, micros_between, parse_utc
+from docmarts.functions.times import format_day_first, format_month, micros_between, parse_utc_strict
 from docmarts.operators.cleaning import (
     conform, dedup_first, drop_incomplete, explode_with_position, fill_blanks, flatten_struct,
 )
@@ -100,7 +100,9 @@ def rename_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket documents projected to the staged column list, absent columns as nulls."""
-    return conform(raw(spark, source_dir, "support_tickets"), SPECS["support_tickets"].columns)
+    spec = SPECS["support_tickets"]
+    docs = raw(spark, source_dir, "support_tickets")
+    return conform(docs.withColumns({c: parse_utc_strict(c, c) for c in spec.times}), spec.columns)
 
 
 def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,9 +142,9 @@ def flatten_struct_step(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Event time text parsed to UTC timestamps ('' and null give null)."""
+    """Event time text parsed to UTC timestamps ('' and null give null, malformed text fails)."""
     return raw(spark, source_dir, "event_logs").select(
-        "_seq", "event_id", "timestamp", parse_utc("timestamp").alias("event_time"))
+        "_seq", "event_id", "timestamp", parse_utc_strict("timestamp", "timestamp").alias("event_time"))
 
 
 def to_date_step(spark: SparkSession, source_dir: str) -> DataFrame:

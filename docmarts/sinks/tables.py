@@ -62,7 +62,8 @@ def _arrange(df: DataFrame, layout: Layout | None) -> DataFrame:
         df = df.repartitionByRange(n, *cols) if n else df.repartitionByRange(*cols)
         df = df.sortWithinPartitions(*(list(layout.cluster_by) + list(layout.sort_by)))
     elif layout.sort_by:
-        df = df.sortWithinPartitions(*layout.sort_by)
+        # Spark keeps an order that starts with the folders' columns and would sort again otherwise.
+        df = df.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
     return df
 
 
@@ -98,6 +99,8 @@ def replace_table(df: DataFrame, path: str, layout: Layout | None = None, fmt: s
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     if not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(staging), target):
+        if previous:
+            fs.rename(spark._jvm.org.apache.hadoop.fs.Path(previous), target)
         raise RuntimeError(f"could not move the new version into {path}")
     return previous
 
@@ -116,12 +119,13 @@ def append_table(df: DataFrame, path: str, load_id: str | None = None, fmt: str
 
     Each append lands in its own ``load_id=<id>`` folder, committed as one job,
     so a run's rows can be read back (or audited) on their own and readers
-    of the whole table see a ``load_id`` column naming the run.
+    of the whole table see a ``load_id`` column naming the run.  A retry with
+    the same id replaces what the first try wrote.
     """
     load_id = load_id or new_load_id()
-    df.withColumn(LOAD_ID, F.lit(load_id)).write.format(fmt).mode("append") \
-        .partitionBy(LOAD_ID).save(path)
-    return f"{path}/{LOAD_ID}={load_id}"
+    folder = f"{path}/{LOAD_ID}={load_id}"
+    df.write.format(fmt).mode("overwrite").save(folder)
+    return folder
 
 
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str], load_id: str | None = None,

@@ -79,6 +79,8 @@ DECLARED_FIELDS: dict[str, dict[str, T.DataType]] = {
 def declare_types(df: DataFrame, declared: dict[str, T.DataType]) -> DataFrame:
     """Cast the declared fields that are present; add absent ones as null; keep the rest.
 
+    A value that its declared type can't hold fails the read, so no key turns
+    null unnoticed; only where a list is declared does a scalar count as blank.
     Column order: the input's order, absent declared fields appended.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -87,8 +89,10 @@ def declare_types(df: DataFrame, declared: dict[str, T.DataType]) -> DataFrame:
         want = declared.get(name)
         if want is None or dtype == want:
             cols.append(F.col(f"`{name}`"))
+        elif isinstance(want, T.ArrayType) and not isinstance(dtype, T.ArrayType):
+            cols.append(F.lit(None).cast(want).alias(name))
         else:
-            cols.append(F.col(f"`{name}`").try_cast(want).alias(name))
+            cols.append(F.col(f"`{name}`").cast(want).alias(name))
     for name, want in declared.items():
         if name not in present:
             cols.append(F.lit(None).cast(want).alias(name))
@@ -102,7 +106,8 @@ def read_collection(spark: SparkSession, path: str, name: str | None = None,
     ``name`` selects the declared schema (defaults to the file's base name).
     For JSON Lines the schema is inferred first and then the declared fields
     override it, so a field that is a list in some documents and a scalar in
-    others reads as a list with the scalars null.
+    others reads as a list with the scalars null.  Parquet files may differ in
+    their columns; all of them are kept.
     """
     configure(spark)
     name = name or os.path.basename(path.rstrip("/")).split(".")[0]
@@ -113,7 +118,7 @@ def read_collection(spark: SparkSession, path: str, name: str | None = None,
         fields = [T.StructField(f.name, declared.get(f.name, f.dataType), True) for f in inferred.fields]
         df = spark.read.format(fmt).options(**(options or {})).schema(T.StructType(fields)).load(path)
     else:
-        df = reader.load(path)
+        df = (reader.option("mergeSchema", True) if fmt == "parquet" else reader).load(path)
     return declare_types(df, declared)
 
 
