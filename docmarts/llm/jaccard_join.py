@@ -170,7 +170,8 @@ def list_entries(docs: DataFrame, ranks: np.ndarray, light: int, width: int, per
 
 def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full sets are similar enough."""
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "join-wanted")
+    wanted = saved(pairs.select(F.col("a").alias("set_id")).distinct()
+                   .union(pairs.select("b").distinct()).distinct(), "join-wanted")
     holders = saved(rows.join(wanted, "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
                     .select("row_key").distinct(), "join-holders")
 
@@ -244,19 +245,19 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
              F.min("l.rest").alias("subset"), F.first(F.expr(need)).alias("need"), F.first(F.expr(least)).alias("least")) \
         .where("subset < 0 or rest >= need and met >= least")
     pairs = saved(pairs.select("a", "b", "met"), "join-rest-pairs")
-    # Best partners first: most other pairs then lie within one component and need no look at their sets.
-    best = pairs.groupBy("a").agg(F.max_by("b", "met").alias("b")) \
-        .union(pairs.groupBy("b").agg(F.max_by("a", "met").alias("a")).select("a", "b")).distinct()
-    best = saved(best, "join-best-pairs")
-    links = links.union(_verified(docs, rows, best, width, percent))
-    parts = saved(connected_components(links), "join-parts")
-    part = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part"))
-    apart = pairs.join(part("a"), "a", "left").join(part("b"), "b", "left") \
-        .where("coalesce(a_part, a) <> coalesce(b_part, b)").select("a", "b").join(best, ["a", "b"], "left_anti")
-    apart = saved(apart, "join-last-pairs")
-    if not apart.isEmpty():
-        links = links.union(_verified(docs, rows, apart, width, percent))
+    # Best partners first: whenever two components merge, no other pair between them needs a look at its sets.
+    for full in (False, False, False, True):
+        chosen = pairs if full else saved(
+            pairs.groupBy("a").agg(F.max_by("b", "met").alias("b"))
+            .union(pairs.groupBy("b").agg(F.max_by("a", "met").alias("a")).select("a", "b")).distinct(), "join-best-pairs")
+        if chosen.isEmpty():
+            break
+        links = links.union(_verified(docs, rows, chosen.select("a", "b"), width, percent))
         parts = saved(connected_components(links), "join-parts")
+        part = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part"))
+        if not full:
+            pairs = saved(pairs.join(chosen, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
+                          .where("coalesce(a_part, a) <> coalesce(b_part, b)").select("a", "b", "met"), "join-last-pairs")
 
     parts = parts.select(F.col("node").alias("set_id"), "component")
     return saved(rows.join(parts, "set_id", "left").select(
