@@ -210,14 +210,18 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     entries = list_entries(docs.select("text"), ranks, light, width, percent)
     in_list = Window.partitionBy("key")
     # Of the lists, only those of several sets matter; ``shared`` is how many of them a set is in.
-    lists = saved(entries.withColumn("pivot", F.min("set_id").over(in_list))
+    lists = saved(entries.withColumn("least", F.min("set_id").over(in_list))
                   .withColumn("last", F.max("set_id").over(in_list))
-                  .where("pivot <> last").drop("last")
+                  .where("least <> last").drop("least", "last")
                   .repartition("set_id").dropDuplicates(["set_id", "key"])
                   .withColumn("shared", F.count("*").over(Window.partitionBy("set_id"))), "join-lists")
 
-    # Of the sets that lead its lists, each set is compared with the one it meets most and with the least one.
-    to_pivot = lists.where("set_id <> pivot").groupBy(F.col("set_id").alias("a"), F.col("pivot").alias("b")) \
+    # The set in most lists leads each list it is in: near copies have shingles of their own, their original has none.
+    leaders = saved(lists.groupBy("key").agg(F.max(F.struct("shared", "set_id")).alias("leader"))
+                    .select("key", F.col("leader.set_id").alias("pivot")), "join-leaders")
+    # Of the leaders of its lists, each set is compared with the one it meets most and with the least one.
+    to_pivot = lists.join(leaders, "key").where("set_id <> pivot") \
+        .groupBy(F.col("set_id").alias("a"), F.col("pivot").alias("b")) \
         .agg(F.count("*").alias("met"), F.first("size").alias("size"), F.min("rest").alias("rest")) \
         .where(f"rest < 0 or met >= size * {(100 - percent) / 400}") \
         .groupBy("a").agg(F.max_by("b", "met").alias("most"), F.min("b").alias("least")) \
@@ -226,7 +230,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     parts = saved(connected_components(links), "join-parts")
 
     own = parts.select(F.col("node").alias("set_id"), F.col("component").alias("part"))
-    members = saved(lists.drop("pivot").join(own, "set_id", "left")
+    members = saved(lists.join(own, "set_id", "left")
                     .withColumn("part", F.coalesce("part", "set_id")), "join-members")
     main = saved(members.groupBy("key", "part").count().groupBy("key")
                  .agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
@@ -246,7 +250,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .where("subset < 0 or rest >= need and met >= least")
     pairs = saved(pairs.select("a", "b", "met"), "join-rest-pairs")
     # Best partners first: whenever two components merge, no other pair between them needs a look at its sets.
-    for full in (False, False, False, True):
+    for full in (False, True):
         chosen = pairs if full else saved(
             pairs.groupBy("a").agg(F.max_by("b", "met").alias("b"))
             .union(pairs.groupBy("b").agg(F.max_by("a", "met").alias("a")).select("a", "b")).distinct(), "join-best-pairs")
