@@ -203,18 +203,21 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     often = found.where("bucket is not null").groupBy("bucket").agg(F.sum("seen").alias("seen"))
     counts = often.toPandas()  # at most 2**ORDER_BITS rows
     ranks = np.zeros(1 << ORDER_BITS, np.uint8)
-    ranks[counts.bucket] = np.log2(counts.seen.astype(float)).astype(np.uint8)
+    ranks[counts.bucket] = np.minimum(8 * np.log2(counts.seen.astype(float)), 255).astype(np.uint8)
     shingles = rows.agg(F.sum("size")).first()[0] or 0
     light = boundary(float((counts.seen.astype(float) ** 2).sum()) / max(shingles, 1), percent)
 
     entries = list_entries(docs.select("text"), ranks, light, width, percent)
     in_list = Window.partitionBy("key")
-    # Of the lists, only those of several sets matter; ``shared`` is how many of them a set is in.
+    # Of the lists, only those of several sets matter; ``shared`` is how many of them a set is in,
+    # ``turn`` the place of this one among them in the common order of shingles.
+    own = Window.partitionBy("set_id", F.col("rest") > 0)
     lists = saved(entries.withColumn("least", F.min("set_id").over(in_list))
                   .withColumn("last", F.max("set_id").over(in_list))
                   .where("least <> last").drop("least", "last")
                   .repartition("set_id").dropDuplicates(["set_id", "key"])
-                  .withColumn("shared", F.count("*").over(Window.partitionBy("set_id"))), "join-lists")
+                  .withColumn("shared", F.count("*").over(own))
+                  .withColumn("turn", F.row_number().over(own.orderBy(F.desc("rest")))), "join-lists")
 
     # The set in most lists leads each list it is in: near copies have shingles of their own, their original has none.
     leaders = saved(lists.groupBy("key").agg(F.max(F.struct("shared", "set_id")).alias("leader"))
@@ -229,8 +232,8 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     links = _verified(docs, rows, saved(to_pivot, "join-pairs"), width, percent)
     parts = saved(connected_components(links), "join-parts")
 
-    own = parts.select(F.col("node").alias("set_id"), F.col("component").alias("part"))
-    members = saved(lists.join(own, "set_id", "left")
+    merged = parts.select(F.col("node").alias("set_id"), F.col("component").alias("part"))
+    members = saved(lists.join(merged, "set_id", "left")
                     .withColumn("part", F.coalesce("part", "set_id")), "join-members")
     main = saved(members.groupBy("key", "part").count().groupBy("key")
                  .agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
@@ -239,15 +242,18 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     need = overlap("l.size", "r.size", percent)
     # Linked sets meet in at least so many lists of first shingles.
     least = f"{need} - ceil({percent} * greatest(l.size, r.size) / 100D - 1e-9) + 1"
+    # All that they have in common comes from the first of these lists on, so it leaves enough in both sets.
     pairs = stray.alias("l").join(members.alias("r"), F.expr(
         "l.key = r.key and l.part <> r.part and (r.part = l.main or l.set_id < r.set_id)"
         f" and {percent} * greatest(l.size, r.size) <= 100 * least(l.size, r.size)"
         f" and if(l.rest < 0 or r.rest < 0, l.rest = r.rest and -l.rest >= {need},"
-        f" least(l.shared, r.shared) >= {least})")) \
+        f" least(l.rest, r.rest) >= {need} and least(l.shared - l.turn, r.shared - r.turn) + 1 >= {least})")) \
         .groupBy(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")) \
-        .agg(F.count("*").alias("met"), F.max(F.least("l.rest", "r.rest")).alias("rest"),
-             F.min("l.rest").alias("subset"), F.first(F.expr(need)).alias("need"), F.first(F.expr(least)).alias("least")) \
-        .where("subset < 0 or rest >= need and met >= least")
+        .agg(F.min("l.rest").alias("subset"), F.first(F.expr(least)).alias("least"))
+    in_lists = saved(lists.where("rest > 0").groupBy("set_id").agg(F.collect_list("key").alias("keys")), "join-keys")
+    keys = lambda end: in_lists.select(F.col("set_id").alias(end), F.col("keys").alias(f"{end}_keys"))
+    pairs = saved(pairs, "join-candidates").join(keys("a"), "a", "left").join(keys("b"), "b", "left") \
+        .withColumn("met", F.size(F.array_intersect("a_keys", "b_keys"))).where("subset < 0 or met >= least")
     pairs = saved(pairs.select("a", "b", "met"), "join-rest-pairs")
     # Best partners first: whenever two components merge, no other pair between them needs a look at its sets.
     for full in (False, True):
