@@ -38,6 +38,7 @@ from docmarts.session import saved
 ORDER_BITS = 22
 COUNTED = 2_000_000
 REMEMBERED = 500_000
+MARK_BITS = 28
 
 
 def overlap(n, m, percent: int):
@@ -168,21 +169,50 @@ def list_entries(docs: DataFrame, ranks: np.ndarray, light: int, width: int, per
     return docs.mapInArrow(run, "key long, set_id long, size int, rest int")
 
 
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bitmap in which every ``row_key`` of ``keys`` has its bit set, at most 2**MARK_BITS bits.
+
+    It has 16 bits or more for each key while it is below that size; when it
+    is full, it marks more of the other keys, but never misses one of these.
+    """
+    size = min(1 << max(16 * keys.count(), 1 << 15).bit_length(), 1 << MARK_BITS)
+    bit = F.col("row_key").bitwiseAND(size - 1) + 1
+    found = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toPandas()
+    marks = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for part, bits in zip(found.part, found.bits):
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    return marks.reshape(-1)
+
+
+def _marked(batch: pa.RecordBatch, marks: np.ndarray) -> pa.RecordBatch:
+    bits = batch.column("row_key").to_numpy() & (8 * len(marks) - 1)
+    return batch.filter(pa.array((marks[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)))
+
+
 def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full sets are similar enough."""
+    """Those of ``pairs(a, b)`` whose full sets are similar enough.
+
+    One document for each set in the pairs is marked in a bitmap, so that no
+    other text leaves the task that reads it.
+    """
     wanted = saved(pairs.select(F.col("a").alias("set_id")).distinct()
                    .union(pairs.select("b").distinct()).distinct(), "join-wanted")
-    holders = saved(rows.join(wanted, "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-                    .select("row_key").distinct(), "join-holders")
+    marks = _marks(saved(rows.join(wanted, "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
+                         .select("row_key"), "join-holders"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = list(_sets(batch, width))
+        known: set[int] = set()
+        for batch in slices(_marked(batch, marks) for batch in batches):
+            found = {i: s for s in _sets(batch, width) if (i := _set_id(s)) not in known}
+            if len(known) >= REMEMBERED:
+                known.clear()
+            known.update(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                [pa.array(list(found), pa.int64()), pa.array([s.view(np.int64) for s in found.values()], pa.list_(pa.int64()))],
                 names=["set_id", "members"])
 
-    held = docs.join(holders, "row_key", "left_semi").mapInArrow(run, "set_id long, members array<long>")
+    held = docs.mapInArrow(run, "set_id long, members array<long>").join(wanted, "set_id", "left_semi")
     held = saved(held.dropDuplicates(["set_id"]), "join-sets")
     side = lambda end: held.select(F.col("set_id").alias(end), F.col("members").alias(f"{end}_members"))
     common = F.size(F.array_intersect("a_members", "b_members"))

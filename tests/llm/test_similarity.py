@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from docmarts.llm import decontaminate, jaccard_join, line_dedup, nearest_vectors
@@ -139,3 +140,10 @@ def test_light_sets_share_a_subset_exactly_when_linked(n):
         b = np.sort(rng.choice(14, rng.integers(1, 12), replace=False)).astype(np.uint64)
         both = len(np.intersect1d(a, b))
         assert bool(keys(a, len(b)) & keys(b, len(a))) == (100 * both >= 80 * (len(a) + len(b) - both))
+
+
+def test_marked_rows_hold_all_wanted_keys(spark):
+    keys = [0, -1, 1, 32767, 32768, 2**63 - 1, -2**63, 123456789012345]
+    marks = jaccard_join._marks(spark.createDataFrame([(k,) for k in keys], "row_key long"))
+    batch = pa.RecordBatch.from_arrays([pa.array([*keys, 5, 70000])], names=["row_key"])
+    assert jaccard_join._marked(batch, marks).column("row_key").to_pylist() == keys
