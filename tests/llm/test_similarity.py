@@ -130,6 +130,21 @@ def test_neighbours_reach_recall(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 0][:2] == [9006, 9007]
 
 
+@pytest.mark.parametrize("n", [2000, 10000, 50000])
+def test_recall_in_large_blocks_without_clusters(spark, n):
+    points = np.random.default_rng(n).standard_normal((n, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    column = pa.ListArray.from_arrays(np.arange(0, 64 * n + 1, 64, dtype=np.int32), points.ravel())
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": column}))
+    got = nearest_vectors.neighbours(table, table.where(f"vec_id % {n // 50} = 0"), least_blocks=1).collect()
+    hits = 0
+    for q in range(0, n, n // 50):
+        distance = ((points - points[q]) ** 2).sum(axis=1)
+        distance[q] = np.inf
+        hits += len({r.vec_id for r in got if r.query_id == q} & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.93 * 500
+
+
 @pytest.mark.parametrize("n", range(1, 12))
 def test_light_sets_share_a_subset_exactly_when_linked(n):
     rng = np.random.default_rng(n)
