@@ -1,16 +1,15 @@
 """Removal of passages that a document shares, line by line, with an earlier one.
 
-Lines that stand in more than one document lead each later document to the
-earliest document with that line.  The two are aligned as patience diff does:
-lines that are unique in both are anchors, the longest run of anchors in the
-same order counts, and common neighbours join them.  Aligned blocks that are
-long enough go from the later document.
+A passage is a run of whole lines with enough words.  For each line, the
+shortest such run that starts there and the shortest that ends there depend on
+nothing but the lines themselves, so equal passages hold equal runs wherever
+they stand, and these runs cover them.  A line goes when one of its runs also
+stands in an earlier document.  No two documents are compared, so the work
+grows with the lines, however many documents share a passage.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,9 +23,25 @@ from docmarts.session import saved
 LAST_ID = (1 << 63) - 1
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """One row per document and distinct line with words: where it first stands, and what stands around it."""
-    names = ["row_key", "doc_id", "line", "before", "after", "place", "words", "repeats"]
+def shortest_runs(words: np.ndarray, doc: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line, and the line after the last, of the shortest runs of ``min_words`` words from and up to each line.
+
+    ``words`` holds the words of each line and ``doc`` its document; no run
+    reaches into another document.
+    """
+    before = np.concatenate([[0], np.cumsum(words)])
+    lines = np.arange(len(words))
+    ends = np.searchsorted(before, before[:-1] + min_words, side="left")
+    starts = np.searchsorted(before, before[1:] - min_words, side="right") - 1
+    ahead = ends <= np.searchsorted(doc, doc, side="right")
+    back = starts >= np.searchsorted(doc, doc, side="left")
+    runs = np.concatenate([lines[ahead] * (len(words) + 1) + ends[ahead], starts[back] * (len(words) + 1) + lines[back] + 1])
+    return np.divmod(np.unique(runs), len(words) + 1)
+
+
+def runs_of(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per document and shortest run of lines with ``min_words`` words: its hash and its places."""
+    names = ["row_key", "doc_id", "run", "start", "end"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -37,73 +52,20 @@ def lines_of(docs: DataFrame) -> DataFrame:
             starts = starts[starts < len(data)]
             ends = np.append(starts[1:], len(data))
             ends = ends - (data[ends - 1] == 0x0A)
-            hashes = hash_runs(data, starts, ends, BYTE_VALUES)
+            # An empty line has the hash 0, which would not count in a sum.
+            hashes = mix(hash_runs(data, starts, ends, BYTE_VALUES) + np.uint64(1))
             words = word_runs(data, offsets)[0]
             words = np.searchsorted(words, ends) - np.searchsorted(words, starts)
             doc = np.searchsorted(offsets, starts, side="right") - 1
-            inner = doc[1:] == doc[:-1]
-            before, after = np.zeros_like(hashes), np.zeros_like(hashes)
-            before[1:][inner], after[:-1][inner] = hashes[:-1][inner], hashes[1:][inner]
-            place = np.arange(len(starts)) - np.searchsorted(doc, doc)
-            _, own, count = np.unique(hashes + mix(doc.astype(np.uint64)), return_index=True, return_counts=True)
-            count, own = count[words[own] > 0], own[words[own] > 0]
+            first, last = shortest_runs(words, doc, min_words)
+            runs = hash_runs(np.arange(len(starts)), first, last, hashes)
+            own = doc[first]
+            top = np.searchsorted(doc, own)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_key").take(pa.array(doc[own])), batch.column("doc_id").take(pa.array(doc[own])),
-                 *(pa.array(x[own].view(np.int64)) for x in (hashes, before, after)),
-                 *(pa.array(x[own].astype(np.int32)) for x in (place, words)), pa.array(count > 1)], names=names)
-
-    return docs.mapInArrow(run, "row_key long, doc_id long, line long, before long, after long, place int, words int, "
-                                "repeats boolean")
-
-
-def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs (sorted by the first entry) whose second entries rise."""
-    tops: list[int] = []
-    ends: list[int] = []
-    back: list[int] = []
-    for i, (_, q) in enumerate(pairs):
-        k = bisect_left(tops, q)
-        back.append(ends[k - 1] if k else -1)
-        tops[k:k + 1], ends[k:k + 1] = [q], [i]
-    found, i = [], ends[-1] if ends else -1
-    while i >= 0:
-        found.append(pairs[i])
-        i = back[i]
-    return found[::-1]
-
-
-def repeated_lines(shared: list[dict], min_words: int) -> list[int]:
-    """Places of the lines that a document repeats from earlier ones in blocks of ``min_words`` or more.
-
-    ``shared`` has an entry for each of its lines that an earlier document has
-    too: partner (the earliest), place, spot (its place there), anchor (unique
-    in both), before and after (whether the neighbours are equal), words.
-    """
-    words = {s["place"]: s["words"] for s in shared}
-    by_partner = defaultdict(list)
-    for s in sorted(shared, key=lambda s: s["place"]):
-        by_partner[s["partner"]].append(s)
-    found: set[int] = set()
-    for lines in by_partner.values():
-        anchors = rising([(s["place"], s["spot"]) for s in lines if s["anchor"]] or [(s["place"], s["spot"]) for s in lines])
-        aligned = dict(anchors)
-        for order in (lines, lines[::-1]):
-            for s in order:
-                p, q = s["place"], s["spot"]
-                if aligned.get(p, q) == q and (p in aligned or aligned.get(p - 1) == q - 1 or aligned.get(p + 1) == q + 1):
-                    aligned[p] = q
-                    if s["before"]:
-                        aligned.setdefault(p - 1, q - 1)
-                    if s["after"]:
-                        aligned.setdefault(p + 1, q + 1)
-        block: list[int] = []
-        for p in [*sorted(aligned), -1]:
-            if block and (p != block[-1] + 1 or aligned[p] != aligned[block[-1]] + 1):
-                if sum(words.get(b, 0) for b in block) >= min_words:
-                    found.update(block)
-                block = []
-            block.append(p)
-    return sorted(found)
+                [batch.column("row_key").take(pa.array(own)), batch.column("doc_id").take(pa.array(own)),
+                 pa.array(runs.view(np.int64)), *(pa.array((x - top).astype(np.int32)) for x in (first, last))], names=names)
+
+    return docs.mapInArrow(run, "row_key long, doc_id long, run long, start int, end int")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -117,28 +79,23 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     docs = docs.drop("removed_lines")
     keyed = docs.withColumn("__row_key", F.xxhash64("doc_id", "text"))
-    lines = saved(lines_of(keyed.select(F.col("__row_key").alias("row_key"),
-                                        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
-                                        F.col("text").cast("string").alias("text"))), "dedup-lines")
-    earliest = lambda c: F.min_by(c, "doc_id").alias(f"first_{c}")
-    firsts = lines.groupBy("line").agg(
-        F.min("doc_id").alias("partner"), F.max("doc_id").alias("last"),
-        *map(earliest, ("place", "before", "after", "repeats"))).where("partner <> last").drop("last")
-    shared = lines.join(saved(firsts, "dedup-firsts"), "line").where("doc_id > partner").select("row_key", F.struct(
-        "partner", "place", F.col("first_place").alias("spot"), "words",
-        (~F.col("repeats") & ~F.col("first_repeats")).alias("anchor"),
-        (F.col("before") == F.col("first_before")).alias("before"),
-        (F.col("after") == F.col("first_after")).alias("after")).alias("line"))
-    # Rows that are equal in id and text have the same lines; a set keeps one of each.
-    shared = shared.groupBy("row_key").agg(F.collect_set("line").alias("shared"))
+    runs = saved(runs_of(keyed.select(F.col("__row_key").alias("row_key"),
+                                      F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
+                                      F.col("text").cast("string").alias("text")), min_words), "dedup-runs")
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
+        .where("first <> last").drop("last")
+    shared = runs.join(saved(firsts, "dedup-firsts"), "run").where("doc_id > first")
+    # Rows that are equal in id and text have the same runs; a set keeps one of each.
+    shared = shared.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("shared"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [repeated_lines(s, min_words) for s in batch.column("shared").to_pylist()]
+            found = [sorted({i for s in spans for i in range(s["start"], s["end"])})
+                     for spans in batch.column("shared").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row_key"), pa.array(found, pa.list_(pa.int32()))],
                                              names=["__row_key", "__gone"])
 
-    gone = saved(shared.mapInArrow(run, "__row_key long, __gone array<int>").where("size(__gone) > 0"), "dedup-gone")
+    gone = saved(shared.mapInArrow(run, "__row_key long, __gone array<int>"), "dedup-gone")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__gone", i)), "\n")
     return keyed.join(gone, "__row_key", "left").select(
         *(F.when(F.col("__gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +69,36 @@ def test_passages_go_from_later_documents(frame):
     assert got[4].text == "" and got[None].text == "" and got[5].text is None and got[6].text == ""
 
 
-def test_longest_rising_run():
-    assert line_dedup.rising([(0, 5), (1, 1), (2, 2), (3, 0), (4, 3)]) == [(1, 1), (2, 2), (4, 3)]
-    assert line_dedup.rising([]) == []
+def test_repeated_lines_inside_a_passage_count_and_go(frame):
+    a, b, c = (text_of(random.Random(i), n) for i, n in enumerate((12, 9, 18)))
+    copy = "\n".join([a, b, b, b, b, c])
+    rows = [(1, copy), (2, copy), (3, "\n".join(["own", copy, "", "more", copy, "end"]))]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(frame(rows)).collect()}
+    assert got == {1: copy, 2: "", 3: "own\n\nmore\nend"}
+
+
+def lines_in_earlier_passages(texts, min_words):
+    """For each text the places of its lines in runs of ``min_words`` words that a text before it has, too."""
+    for n, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for other in (t.split("\n") for t in texts[:n]):
+            for i, j in product(range(len(lines)), range(len(other))):
+                k = 0
+                while i + k < len(lines) and j + k < len(other) and lines[i + k] == other[j + k]:
+                    k += 1
+                if len(" ".join(lines[i:i + k]).split()) >= min_words:
+                    gone.update(range(i, i + k))
+        yield gone
+
+
+def test_passages_match_brute_force(frame):
+    rng = random.Random(8)
+    lines = ["", " ", *(text_of(rng, n) for n in (1, 2, 3, 5, 8, 12))]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randint(1, 14))) + "\nown" for _ in range(150)]
+    got = {r.doc_id: r for r in line_dedup.without_repeats(frame(list(enumerate(texts))), 20).collect()}
+    for i, gone in enumerate(lines_in_earlier_passages(texts, 20)):
+        assert got[i].text == "\n".join(x for n, x in enumerate(texts[i].split("\n")) if n not in gone)
+        assert got[i].removed_lines == len(gone)
 
 
 def edit_distance_to_part(item, text):
