@@ -77,6 +77,13 @@ def test_repeated_lines_inside_a_passage_count_and_go(frame):
     assert got == {1: copy, 2: "", 3: "own\n\nmore\nend"}
 
 
+def test_passages_go_whose_lines_first_stand_in_different_documents(frame):
+    lines = [text_of(random.Random(i), 15) for i in range(6)]
+    rows = [*((i, "\n".join(lines[2 * i - 2:2 * i])) for i in (1, 2, 3)), (4, "\n".join(lines)), (5, "\n".join(lines))]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(frame(rows)).collect()}
+    assert got == {**dict(rows), 5: ""}
+
+
 def lines_in_earlier_passages(texts, min_words):
     """For each text the places of its lines in runs of ``min_words`` words that a text before it has, too."""
     for n, text in enumerate(texts):
