@@ -84,6 +84,12 @@ def test_passages_go_whose_lines_first_stand_in_different_documents(frame):
     assert got == {**dict(rows), 5: ""}
 
 
+def test_passages_go_in_any_order(frame):
+    long, short = text_of(random.Random(1), 60), "\n".join(text_of(random.Random(i), 26) for i in (2, 3))
+    rows = [(1, f"{long}\nbetween\n{short}"), (2, f"{short}\nown\n{long}")]
+    assert {r.doc_id: r.text for r in line_dedup.without_repeats(frame(rows)).collect()} == {1: rows[0][1], 2: "own"}
+
+
 def lines_in_earlier_passages(texts, min_words):
     """For each text the places of its lines in runs of ``min_words`` words that a text before it has, too."""
     for n, text in enumerate(texts):
