@@ -56,11 +56,17 @@ def masks_of(item: str) -> dict[str, int]:
     return dict(masks)
 
 
+def parted(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]``, one character per UTF-8 byte, is neither preceded nor followed by a letter or digit."""
+    before, after = (part.encode("latin-1").decode(errors="ignore") for part in (text[max(start - 4, 0):start], text[end:end + 4]))
+    return not before[-1:].isalnum() and not after[:1].isalnum()
+
+
 class Item:
-    """A benchmark item cut into one piece more than it may have errors."""
+    """A benchmark item cut into one piece more than it may have errors; a short one must stand as whole words."""
 
-    def __init__(self, item_id: int, text: str, errors: int):
-        self.item_id, self.text, self.errors = item_id, text, errors
+    def __init__(self, item_id: int, text: str, errors: int, short: bool = False):
+        self.item_id, self.text, self.errors, self.short = item_id, text, errors, short
         self.cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
         self.parts: dict[tuple[int, int], tuple[str, dict[str, int]]] = {}
 
@@ -102,7 +108,7 @@ class Finder:
 
     def __init__(self, texts: list[tuple[int, str]], rate: float, min_length: int):
         self.texts, self.rate, self.min_length = texts, rate, min_length
-        self.items = [Item(i, t, int(len(t) * rate)) for i, t in texts if len(t) >= min_length]
+        self.items = [Item(i, t, 0, True) if len(t) < min_length else Item(i, t, int(len(t) * rate)) for i, t in texts if t]
         places = defaultdict(list)
         for item in self.items:
             for n, (a, b) in enumerate(zip(item.cuts, item.cuts[1:])):
@@ -125,6 +131,8 @@ class Finder:
                 known = found.get(item)
                 if known and (known[0] == 0 or end < known[1]):
                     continue
+                if item.short and not parted(text, end + 1 - length, end + 1):
+                    continue
                 hit = item.verify(text, piece, end + 1 - length)
                 if hit and (not known or hit[0] < known[0]):
                     found[item] = hit
@@ -145,9 +153,9 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08, mi
     """(doc_id, item_id, distance, last_word) for each document and benchmark item that it contains.
 
     Case, punctuation and white space don't count.  An item may differ in up to
-    ``rate`` of its bytes.  Items under ``min_length`` bytes say too little to
-    be searched for.  Null and empty texts contain nothing; repeated rows are
-    reported each.
+    ``rate`` of its bytes.  Items under ``min_length`` bytes must stand there
+    unchanged, as whole words.  Null and empty texts contain nothing; repeated
+    rows are reported each.
     """
     schema = "doc_id long, item_id long, distance int, last_word int"
     result = docs.sparkSession.createDataFrame([], schema)

@@ -148,6 +148,15 @@ def test_leaks_over_tables(spark, frame):
     assert decontaminate.contaminations(frame(rows), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_unchanged_words(spark, frame):
+    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "é 7"), (3, "?!")], "item_id long, text string")
+    rows = [(1, "Question: who  wrote EMMA"), (2, "“Who wrote Emma?” they asked"), (3, "who wrote emmas"), (4, "who wrote Emm"),
+            (5, "Who wrote Emmaé"), (6, "é 77, then é 7."), (7, "ñé 7"), (8, "?!")]
+    found = decontaminate.contaminations(frame(rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(1, 1, 0), (2, 1, 0), (6, 2, 0)]
+    assert sorted(r.doc_id for r in decontaminate.uncontaminated(frame(rows), benchmark).collect()) == [3, 4, 5, 7, 8]
+
+
 def test_neighbours_reach_recall(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(1500, 24)) + 4 * rng.normal(size=(10, 24))[rng.integers(0, 10, 1500)]
