@@ -103,15 +103,15 @@ def holdout_split(inter: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def top_products(train: DataFrame, catalog: DataFrame, k: int = 10, own_slots: int = 1,
-                 pool: int = 30, weights: dict | None = None, decay_days: float = 30.0) -> DataFrame:
+                 weights: dict | None = None, decay_days: float = 30.0) -> DataFrame:
     """A ranked list of ``k`` distinct catalog products for every user with training interactions.
 
     The list holds the most popular catalog products (interactions over all
     users), with the last ``own_slots`` places given to the user's own
     strongest products (weighted, recency-decayed interactions) when they are
-    not already listed.  Popular candidates come from a fixed-size pool
-    attached to each user as an array, so no join of users with products is
-    formed; own candidates are the user's own rows.
+    not already listed.  The ``k`` most popular products are attached to each
+    user as an array, so no join of users with products is formed; own
+    candidates are the user's own rows.
     """
     weights = weights or ACTION_WEIGHTS
     w = F.lit(0.0)
@@ -119,7 +119,7 @@ def top_products(train: DataFrame, catalog: DataFrame, k: int = 10, own_slots: i
         w = F.when(F.col("event_type") == kind, F.lit(value)).otherwise(w)
     in_catalog = train.join(catalog, "product_id", "left_semi")
     counts = in_catalog.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.col("n").desc(), F.col("product_id")).limit(pool).collect()
+    top = counts.orderBy(F.col("n").desc(), F.col("product_id")).limit(k).collect()
     if not top:
         return train.sparkSession.createDataFrame([], "user_id bigint, rank int, product_id bigint")
     last = in_catalog.groupBy("user_id").agg(F.max("event_time").alias("__last"))
@@ -127,16 +127,16 @@ def top_products(train: DataFrame, catalog: DataFrame, k: int = 10, own_slots: i
     own = in_catalog.join(last, "user_id").groupBy("user_id", "product_id").agg(
         F.sum(w * F.exp(-age_days / F.lit(decay_days))).alias("own"))
     own_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("own").desc(), "product_id"))
-    # Scores: popular product at pool position p gets pool - p; a user's own
+    # Scores: popular product at position p gets k - p; a user's own
     # product among its best ``own_slots`` lands just below the popular
     # products that keep their places.
-    cut = pool - (k - own_slots) + 0.5
+    cut = own_slots + 0.5
     own_best = own.withColumn("__r", own_rank).where(F.col("__r") <= own_slots) \
         .select("user_id", "product_id", (F.lit(cut) - F.col("__r") / F.lit(own_slots + 1)).alias("score"))
     users = train.select("user_id").distinct()
     fill = users.select("user_id", F.posexplode(F.array(*[F.lit(r["product_id"]) for r in top]))
                         .alias("__p", "product_id")) \
-        .select("user_id", "product_id", (F.lit(pool) - F.col("__p")).cast("double").alias("score"))
+        .select("user_id", "product_id", (F.lit(k) - F.col("__p")).cast("double").alias("score"))
     cand = fill.unionByName(own_best).groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(
         Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id")))

@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from docmarts.plans import marts
+from docmarts.plans import learning, marts
 from docmarts.plans.staging import SPECS, replicate, transform
 from docmarts.sinks.tables import LOAD_ID
 from docmarts.sources.collections import DECLARED_FIELDS, declare_types, read_table
@@ -221,3 +221,10 @@ def test_no_python_udf_or_cartesian_in_marts(spark, sf_dir):
     plan = marts.mart_user_activity(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_long_product_lists_are_full(spark):
+    train = spark.sql("SELECT id % 2 AS user_id, id AS product_id, 'view' AS event_type, timestamp'2025-03-01' AS event_time "
+                      "FROM range(60)")
+    lists = learning.top_products(train, train.select("product_id"), k=50).toPandas()
+    assert lists.groupby("user_id")["product_id"].nunique().tolist() == [50, 50]
