@@ -21,6 +21,8 @@ from docmarts.llm.text_arrays import BYTE_VALUES, flat_bytes, hash_runs, mix, sl
 from docmarts.session import saved
 
 LAST_ID = (1 << 63) - 1
+MARKS = 1 << 20
+MARK = f"shiftright(__row_key, 6) & {MARKS - 1}"
 
 
 def shortest_runs(words: np.ndarray, doc: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +70,51 @@ def runs_of(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(run, "row_key long, doc_id long, run long, start int, end int")
 
 
+def merged_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's overlapping runs of lines joined into separate ones, in order."""
+    for batch in batches:
+        starts, ends = [], []
+        for spans in batch.column("shared"):
+            start, end = (spans.values.field(f).to_numpy() for f in ("start", "end"))
+            order = np.argsort(start, kind="stable")
+            start, reach = start[order], np.maximum.accumulate(end[order])
+            first = np.append(True, start[1:] > reach[:-1])
+            starts.append(start[first])
+            ends.append(reach[np.append(first[1:], True)])
+        yield pa.RecordBatch.from_arrays([batch.column("row_key"), *(pa.array(x, pa.list_(pa.int32())) for x in (starts, ends))],
+                                         names=["__row_key", "__starts", "__ends"])
+
+
+def without_lines(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """``texts`` without the lines from each of ``starts`` up to ``ends``, and how many went."""
+    kept, removed = [], []
+    for text, start, end in zip(texts, starts, ends):
+        text = text.as_py()
+        if start.is_valid:
+            lines, parts, at = text.split("\n"), [], 0
+            for a, b in zip(start.values.to_pylist(), end.values.to_pylist()):
+                parts += lines[at:a]
+                at = b
+            parts += lines[at:]
+            text = "\n".join(parts)
+            removed.append(len(lines) - len(parts))
+        else:
+            removed.append(0)
+        kept.append(text)
+    return pa.array(kept, pa.string()), pa.array(removed, pa.int32())
+
+
+def marks(gone: DataFrame) -> DataFrame:
+    """A bitmap of the rows that lose lines: at most ``MARKS`` rows of 64 bits, however many they are.
+
+    Rows without a mark lose nothing and need no join.  With far more than a
+    hundred million losing rows most marks are set, and more texts are
+    shuffled for nothing; the result stays the same.
+    """
+    bit = F.expr("shiftleft(1L, cast(__row_key & 63 as int))")
+    return gone.groupBy(F.expr(MARK).alias("__mark")).agg(F.bit_or(bit).alias("__bits"))
+
+
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with passages removed that an earlier document (lower doc_id) has too; adds ``removed_lines``.
 
@@ -87,20 +134,21 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shared = runs.join(saved(firsts, "dedup-firsts"), "run").where("doc_id > first")
     # Rows that are equal in id and text have the same runs; a set keeps one of each.
     shared = shared.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("shared"))
+    gone = saved(shared.mapInArrow(merged_spans, "__row_key long, __starts array<int>, __ends array<int>"), "dedup-gone")
+    marked = keyed.join(F.broadcast(marks(gone)), F.expr(MARK) == F.col("__mark"), "left") \
+        .withColumn("__may_lose", F.coalesce(F.expr("shiftright(__bits, cast(__row_key & 63 as int)) & 1 = 1"), F.lit(False)))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    schema = docs.withColumn("removed_lines", F.lit(0)).schema
+    losing = marked.where("__may_lose").join(gone, "__row_key", "left").select(*columns, "__starts", "__ends")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sorted({i for s in spans for i in range(s["start"], s["end"])})
-                     for spans in batch.column("shared").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row_key"), pa.array(found, pa.list_(pa.int32()))],
-                                             names=["__row_key", "__gone"])
-
-    gone = saved(shared.mapInArrow(run, "__row_key long, __gone array<int>"), "dedup-gone")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__gone", i)), "\n")
-    return keyed.join(gone, "__row_key", "left").select(
-        *(F.when(F.col("__gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
-          for c in docs.columns),
-        F.coalesce(F.size("__gone"), F.lit(0)).alias("removed_lines"))
+        for batch in slices(batches):
+            texts, removed = without_lines(*(batch.column(c) for c in ("text", "__starts", "__ends")))
+            yield pa.RecordBatch.from_arrays(
+                [texts if c == "text" else batch.column(c) for c in schema.names[:-1]] + [removed], names=schema.names)
+
+    return marked.where("not __may_lose").select(*columns, F.lit(0).alias("removed_lines")) \
+        .union(losing.mapInArrow(run, schema))
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
