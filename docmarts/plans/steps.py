@@ -17,10 +17,12 @@ from docmarts.operators.cleaning import (
     conform, dedup_first, drop_incomplete, explode_with_position, fill_blanks, flatten_struct,
 )
 from docmarts.plans.common import raw, raw_path, staged_rows
-from docmarts.plans.marts import support_efficiency, support_efficiency_daily
+from docmarts.plans.marts import support_efficiency_daily
 from docmarts.plans.staging import SPECS, replicate
+from docmarts.plans.warehouse import build_mart, load
 from docmarts.session import run_dir
 from docmarts.sinks.tables import Layout, replace_table
+from docmarts.sinks.warehouse import Warehouse
 from docmarts.sources.collections import read_collection, read_table
 
 
@@ -41,10 +43,10 @@ def infer_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The staged ticket table, written by its load and read back by path."""
-    path = f"{run_dir(spark, 'staged')}/support_tickets"
-    replicate(spark, raw_path(source_dir, "support_tickets"), path, "support_tickets")
-    return read_table(spark, path)
+    """The staged ticket table, written by its load and read back by layer and name."""
+    warehouse = Warehouse(spark, run_dir(spark, "warehouse"))
+    load(warehouse, raw(spark, source_dir, "support_tickets"), "support_tickets")
+    return warehouse.read("source", "support_tickets")
 
 
 def sink_replace(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,10 +75,11 @@ def sink_skip_empty(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def materialize_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The support efficiency mart stored as a table and read back in day order."""
-    path = f"{run_dir(spark, 'mart')}/support_efficiency_mart"
-    replace_table(support_efficiency(staged_rows(spark, source_dir, "support_tickets")), path)
-    return read_table(spark, path).orderBy(F.col("created_date").asc_nulls_last())
+    """The support efficiency mart built from its source table, stored in layer ``mart`` and read back in day order."""
+    warehouse = Warehouse(spark, run_dir(spark, "warehouse"))
+    load(warehouse, raw(spark, source_dir, "support_tickets"), "support_tickets")
+    build_mart(warehouse, "support_efficiency_mart")
+    return warehouse.read("mart", "support_efficiency_mart").orderBy(F.col("created_date").asc_nulls_last())
 
 
 def layout_for_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
