@@ -39,9 +39,15 @@ def _typed(value: Column, kind: str) -> Column:
 
 
 def is_json_object(c) -> Column:
-    """True when the text is a valid JSON object; false for other text, null for null."""
+    """True when the whole text is one valid JSON object; false for other text, null for null.
+
+    JSON readers stop after the first value.  Within a list, alone and with one
+    more element, text that goes on after its object gives other lengths.
+    """
     c = _col(c)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.json_object_keys(c).isNotNull())
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), c, F.lit(end)))
+    whole = F.json_object_keys(c).isNotNull() & (length("]") == 1) & (length(",0]") == 2)
+    return F.when(c.isNotNull(), F.coalesce(whole, F.lit(False)))
 
 
 def parse_details(c) -> Column:
@@ -61,7 +67,7 @@ def parse_details(c) -> Column:
     slow = F.struct(*[_typed(F.from_json(c, f"{n} {_read_as(t)}", strict)[n], t).alias(n) for n, t in DETAILS_FIELDS])
     empty = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in DETAILS_FIELDS])
     return (
-        F.when(keys.isNull(), empty)
+        F.when(~F.coalesce(is_json_object(c), F.lit(False)), empty)
         .when(needs_slow, slow)
         .otherwise(F.struct(*[_typed(fast[n], t).alias(n) for n, t in DETAILS_FIELDS]))
     )
