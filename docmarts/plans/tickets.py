@@ -14,7 +14,9 @@ from docmarts.functions.numbers import minutes_half_up, ratio_half_up
 from docmarts.functions.text import normalize_label
 from docmarts.functions.times import format_month, micros_between, parse_utc
 from docmarts.operators.cleaning import dedup_first, dedup_latest, distinct_documents
+from docmarts.operators.text_search import most_similar, word_vectors
 from docmarts.plans.common import raw, staged_rows
+from docmarts.session import saved
 
 TICKET_COLUMNS = ["ticket_id", "user_id", "issue_type", "status", "created_at", "updated_at", "messages"]
 DEC = "decimal(38,0)"
@@ -174,3 +176,34 @@ def support_backlog_daily(spark: SparkSession, source_dir: str,
     spans = level.where((F.col("backlog") > 0) & (start <= end))
     return spans.select(F.explode(F.sequence(start, end)).alias("day"), "issue",
                         F.col("backlog").cast("bigint").alias("backlog"))
+
+
+def similar_resolved(tickets: DataFrame, k: int = 5, block: int = 16_384) -> DataFrame:
+    """For each unresolved ticket the k closed ones with the most similar messages.
+
+    ``tickets`` has ticket_id, status and messages, one row per ticket.  Tickets
+    with the same words, in any order, are compared once: of closed ones, k are
+    enough.  Tickets without words, or only with words that all have, get none.
+    """
+    words = F.filter(F.split(F.lower(F.array_join("messages", " ")), r"\s+"), lambda w: w != "")
+    tickets = tickets.select("ticket_id", F.coalesce(normalize_label("status") == "closed", F.lit(False)).alias("closed"),
+                             F.array_sort(F.coalesce(words, F.array().cast("array<string>"))).alias("words"))
+    tickets = saved(tickets.withColumn("id", F.xxhash64("words")).where(F.size("words") > 0), "ticket-words")
+    texts = tickets.groupBy("id").agg(F.count("*").alias("copies"), F.first("words").alias("words"),
+                                      F.bool_or("closed").alias("closed"), F.bool_and("closed").alias("all_closed"))
+    texts = saved(texts, "ticket-texts")
+    vectors = saved(word_vectors(texts).join(texts.select("id", "closed", "all_closed"), "id"), "ticket-vectors")
+    columns = ["id", "words", "weights"]
+    found = most_similar(vectors.where("closed").select(columns), vectors.where("not all_closed").select(columns), k, block)
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("ticket_id"))
+    answers = tickets.where("closed").select("id", "ticket_id").withColumn("nth", nth).where(F.col("nth") <= k) \
+        .select(F.col("id").alias("text"), F.col("ticket_id").alias("similar_ticket_id"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("similarity"), "similar_ticket_id"))
+    ranked = found.join(answers, "text").withColumn("rank", rank).where(F.col("rank") <= k)
+    return tickets.where("not closed").select(F.col("id").alias("query"), "ticket_id").join(ranked, "query") \
+        .select("ticket_id", "rank", "similar_ticket_id", "similarity")
+
+
+def similar_resolved_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each unresolved ticket the five closed ones whose messages are most similar."""
+    return similar_resolved(current_tickets(ticket_versions(raw(spark, source_dir, "support_tickets"))))
