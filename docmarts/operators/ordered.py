@@ -85,6 +85,20 @@ def max_before(df: DataFrame, order: str, value: str, bucket_size: int = 1_000_0
         .drop(_B, "__carry")
 
 
+def with_next(df: DataFrame, key: str, order: list[str], values: list[str], bucket: Column) -> DataFrame:
+    """Add ``next``, a struct of ``order`` and ``values`` of the key's next row; null for its last.
+
+    ``bucket`` must never fall along the order; each task sorts one bucket of
+    a key.  A bucket's last row takes the first one of the key's next bucket.
+    """
+    row = F.struct(*order, *values)
+    df = df.withColumn(_B, bucket)
+    firsts = df.groupBy(key, _B).agg(F.min(row).alias("__first"))
+    after = firsts.select(key, _B, F.lead("__first").over(Window.partitionBy(key).orderBy(_B)).alias("__after"))
+    within = F.lead(row).over(Window.partitionBy(key, _B).orderBy(*order))
+    return df.join(after, [key, _B]).withColumn("next", F.coalesce(within, F.col("__after"))).drop(_B, "__after")
+
+
 def week_start(ts) -> Column:
     """Monday 00:00 UTC of the week holding ``ts``, as a date."""
     c = F.col(ts) if isinstance(ts, str) else ts

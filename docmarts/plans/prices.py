@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from docmarts.functions.times import parse_utc
 from docmarts.operators.cleaning import dedup_first, dedup_latest
 from docmarts.plans.common import raw
+from docmarts.plans.events import events, with_details
+from docmarts.plans.reference_sql import CLEAN_EVENTS_SQL, KEPT_PRICE_CHANGES_SQL, json_field
 
 PRICE = "decimal(20,6)"
 
@@ -90,31 +92,58 @@ def price_intervals(history_raw: DataFrame) -> DataFrame:
                            F.lead("date").over(w).alias("valid_to"), "price")
 
 
+def product_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases with a time and a product: event_id, product_id, event_time, amount and UTC ``day``."""
+    bought = (F.col("event_type") == "purchase") & F.col("event_time").isNotNull()
+    return with_details(events(spark, source_dir).where(bought)).where(F.col("product_id").isNotNull()) \
+        .select("event_id", "product_id", "event_time", "amount", F.to_date("event_time").alias("day"))
+
+
 def price_as_of_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each purchase valued at the product's listed price in force on the purchase date.
 
-    A range join on dates is made an equi-join: every validity interval is
-    listed under each month it touches (the last, open interval up to the
-    month of the latest purchase) and purchases probe their own month, so a
-    purchase meets only the few intervals of that month.  Intervals of a
-    product do not overlap, so one left join leaves one row per purchase.
+    A product's prices are one row, so each purchase meets one list and takes
+    its latest entry up to the day; of equal dates the later in the list counts.
     """
-    from docmarts.plans.events import events, with_details
-    ev = events(spark, source_dir).where((F.col("event_type") == "purchase") & F.col("event_time").isNotNull())
-    p = with_details(ev).where(F.col("product_id").isNotNull()).select(
-        "event_id", "product_id", "event_time", "amount", F.to_date("event_time").alias("__day"))
-    p = p.withColumn("__month", F.trunc("__day", "month"))
-    # Latest purchase day, as a bound for open intervals: a scan of one column.
-    last_day = raw(spark, source_dir, "event_logs").select(
-        F.max(F.to_date(parse_utc("timestamp")))).first()[0]
-    iv = price_intervals(raw(spark, source_dir, "product_price_history"))
-    end = F.coalesce(F.col("valid_to"), F.date_add(F.lit(last_day), 1)) if last_day else F.col("valid_to")
-    months = iv.where(F.col("valid_from") < end).withColumn(
-        "__month", F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc(F.date_sub(end, 1), "month"),
-                                        F.expr("INTERVAL 1 MONTH"))))
-    hit = (p["product_id"] == months["product_id"]) & (p["__month"] == months["__month"]) \
-        & (months["valid_from"] <= p["__day"]) \
-        & (months["valid_to"].isNull() | (p["__day"] < months["valid_to"]))
-    return p.join(months, hit, "left").select(
-        p["event_id"], p["product_id"], p["event_time"], p["amount"],
-        months["price"].alias("price_as_of"), months["valid_from"].alias("change_date"))
+    prices = price_documents(raw(spark, source_dir, "product_price_history")).select("product_id", "kept")
+    so_far = F.filter("kept", lambda x: x["date"] <= F.col("day"))
+    latest = F.array_max(F.transform(so_far, lambda x: F.struct(x["date"], x["pos"], x["price"])))
+    return product_purchases(spark, source_dir).join(prices, "product_id", "left").withColumn("latest", latest).select(
+        "event_id", "product_id", "event_time", "amount", F.col("latest.price").alias("price_as_of"),
+        F.col("latest.date").alias("change_date"))
+
+
+def price_changes(history_raw: DataFrame) -> DataFrame:
+    """Days on which a product's listed price became another one: product_id, change_date, old_price, new_price."""
+    before = F.lag("price").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    return price_intervals(history_raw).withColumn("old_price", before).where("old_price <> price") \
+        .select("product_id", F.col("valid_from").alias("change_date"), "old_price", F.col("price").alias("new_price"))
+
+
+def price_change_impact(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Purchases in the ``days`` before each price change and in as many from its day on.
+
+    Purchases are counted per product and day first, and a change looks up just
+    its own days, so neither a bestseller nor a long history makes a large join.
+    """
+    changes = price_changes(raw(spark, source_dir, "product_price_history")) \
+        .withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1)))) \
+        .withColumn("day", F.date_add("change_date", F.col("offset")))
+    daily = product_purchases(spark, source_dir).groupBy("product_id", "day").agg(F.count("*").alias("purchases"))
+    total = lambda side: F.coalesce(F.sum(F.when(side, F.col("purchases"))), F.lit(0))
+    return changes.join(daily, ["product_id", "day"], "left").groupBy("product_id", "change_date", "old_price", "new_price").agg(
+        total(F.col("offset") < 0).alias("purchases_before"), total(F.col("offset") >= 0).alias("purchases_after"))
+
+
+PRICE_CHANGE_IMPACT_SQL = f"""
+WITH e AS ({CLEAN_EVENTS_SQL}),
+p AS (
+    SELECT {json_field('details', 'product_id', 'bigint')} AS product_id, CAST(event_time AS DATE) AS day
+    FROM e WHERE event_type = 'purchase' AND event_time IS NOT NULL),
+k AS (SELECT product_id, date, arg_max(price, pos) AS new_price FROM ({KEPT_PRICE_CHANGES_SQL}) GROUP BY ALL),
+c AS (SELECT *, lag(new_price) OVER (PARTITION BY product_id ORDER BY date) AS old_price FROM k)
+SELECT c.product_id, c.date AS change_date, old_price, new_price,
+       count(*) FILTER (WHERE p.day < c.date) AS purchases_before, count(*) FILTER (WHERE p.day >= c.date) AS purchases_after
+FROM c LEFT JOIN p ON p.product_id = c.product_id AND p.day BETWEEN c.date - 7 AND c.date + 6
+WHERE old_price <> new_price GROUP BY ALL
+"""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmarts.functions.numbers import ratio_half_up
 from docmarts.operators.cleaning import dedup_latest, distinct_documents
+from docmarts.operators.pairs import pair_counts
 from docmarts.plans.common import raw
+from docmarts.plans.events import ENGAGEMENT_TYPES, events, with_details
+from docmarts.plans.reference_sql import CLEAN_EVENTS_SQL, json_field
+from docmarts.session import saved
 
 
 def _pairs(docs: DataFrame) -> DataFrame:
@@ -63,3 +67,40 @@ def approx_distinct_products_recommended(spark: SparkSession, source_dir: str, r
         .groupBy("model_version").agg(
             F.count_distinct("_id").alias("documents"),
             F.approx_count_distinct("p", rsd).cast("double").alias("approx_products"))
+
+
+def viewed_together(events: DataFrame, top: int = 10) -> DataFrame:
+    """For each product the ``top`` others found in most of the same sessions, ties by lower id.
+
+    ``events`` are cleaned events with typed details.  A session holds each
+    product once that it viewed, put in the cart or bought.
+    """
+    held = events.where(F.col("event_type").isin(*ENGAGEMENT_TYPES) & F.col("product_id").isNotNull() & (F.col("session_id") != "")) \
+        .select("session_id", "product_id").distinct()
+    held = saved(held, "session-products")
+    pairs = pair_counts(held, "session_id", "product_id")
+    both = pairs.withColumn("ends", F.explode(F.array(
+        F.struct(F.col("item").alias("product_id"), F.col("other").alias("other_product_id")),
+        F.struct(F.col("other").alias("product_id"), F.col("item").alias("other_product_id"))))).select("ends.*", "together")
+    order = Window.partitionBy("product_id").orderBy(F.desc("together"), "other_product_id")
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return best.join(held.groupBy("product_id").agg(F.count("*").alias("sessions")), "product_id") \
+        .select("product_id", "rank", "other_product_id", F.col("together").alias("sessions_together"), "sessions")
+
+
+def products_viewed_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products most often found in the same sessions as each product."""
+    return viewed_together(with_details(events(spark, source_dir)))
+
+
+PRODUCTS_VIEWED_TOGETHER_SQL = f"""
+WITH e AS ({CLEAN_EVENTS_SQL}),
+held AS (
+    SELECT DISTINCT session_id, {json_field('details', 'product_id', 'bigint')} AS product_id
+    FROM e WHERE event_type IN ('view', 'add_to_cart', 'purchase') AND session_id <> ''),
+n AS (SELECT product_id, count(*) AS sessions FROM held GROUP BY 1)
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS sessions_together, any_value(n.sessions) AS sessions,
+       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INTEGER AS rank
+FROM held a JOIN held b ON a.session_id = b.session_id AND a.product_id <> b.product_id JOIN n ON n.product_id = a.product_id
+GROUP BY a.product_id, b.product_id QUALIFY rank <= 10
+"""

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from docmarts.functions.numbers import ratio_half_up
 from docmarts.functions.text import with_term
-from docmarts.functions.times import parse_utc
+from docmarts.functions.times import micros_between, parse_utc
 from docmarts.operators.cleaning import dedup_first
+from docmarts.operators.ordered import with_next
 from docmarts.plans.common import raw
+from docmarts.plans.reference_sql import CLEAN_QUERIES_SQL
+from docmarts.session import saved
 
 
 def clean_queries(queries_raw: DataFrame) -> DataFrame:
@@ -124,3 +127,33 @@ def approx_heavy_search_terms(spark: SparkSession, source_dir: str, share: float
         F.col("n").cast("double").alias("estimated_count"),
         (F.col("n") / F.lit(float(total) if total else None)).alias("share"),
     )
+
+
+def reformulations(queries: DataFrame, minutes: int = 10) -> DataFrame:
+    """Terms that users tried right after a search without results, and that had some.
+
+    ``queries`` are cleaned.  Only the user's very next query counts, if it
+    comes within ``minutes``; one with an unknown number of results stands
+    between its neighbours but counts for nothing.
+    """
+    asked = queries.where(F.col("user_id").isNotNull() & F.col("query_time").isNotNull() & F.col("term").isNotNull())
+    asked = saved(asked.select("user_id", "query_time", "query_id", "term", "results_count"), "reformulation-queries")
+    followed = with_next(asked, "user_id", ["query_time", "query_id"], ["term", "results_count"], F.to_date("query_time"))
+    soon = micros_between("query_time", F.col("next.query_time")) <= minutes * 60_000_000
+    found = followed.where((F.col("results_count") == 0) & soon & (F.col("next.results_count") > 0) & (F.col("next.term") != F.col("term")))
+    return found.groupBy("term", F.col("next.term").alias("next_term"), "user_id").agg(F.count("*").alias("times")) \
+        .groupBy("term", "next_term").agg(F.sum("times").alias("reformulations"), F.count("*").alias("users"))
+
+
+def search_reformulations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What users search for right after a search without results."""
+    return reformulations(search_queries(spark, source_dir))
+
+
+SEARCH_REFORMULATIONS_SQL = f"""
+WITH q AS (
+    SELECT *, lead((query_time, term, results_count)) OVER (PARTITION BY user_id ORDER BY query_time, query_id) AS n
+    FROM ({CLEAN_QUERIES_SQL}) WHERE user_id IS NOT NULL AND query_time IS NOT NULL AND term IS NOT NULL)
+SELECT term, n[2] AS next_term, count(*) AS reformulations, count(DISTINCT user_id) AS users
+FROM q WHERE results_count = 0 AND n[3] > 0 AND n[2] <> term AND n[1] <= query_time + INTERVAL 10 MINUTES GROUP BY ALL
+"""
