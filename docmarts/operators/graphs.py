@@ -33,6 +33,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     has_out = out_w.select(F.col("src").alias("page"), F.lit(True).alias("__out"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_out, "page", "left")
     ranks = ranks.checkpoint(eager=True)
+    cached = None
     for i in range(max_iter):
         dangling = ranks.where(F.col("__out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
@@ -41,12 +42,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         new = ranks.select("page", "__out", F.col("rank").alias("__old")).join(contrib, "page", "left") \
             .select("page", "__out", "__old",
                     (F.lit(base) + F.lit(damping) * F.coalesce(F.col("__c"), F.lit(0.0))).alias("rank"))
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
+        stored = (i + 1) % checkpoint_every == 0
+        new = new.checkpoint(eager=True) if stored else new.cache()
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("__old")))).first()[0]
-        ranks.unpersist()
+        done = delta is None or delta < tol
+        if done:
+            found = saved(new.select("page", "rank"), "page-ranks")
+        # Each round's table is freed once the next one is there.
+        for old in (cached, new if done and not stored else None):
+            if old is not None:
+                old.unpersist()
+        if done:
+            return found
+        cached = None if stored else new
         ranks = new.drop("__old")
-        if delta is None or delta < tol:
-            return ranks.select("page", "rank")
     raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
 
 

@@ -1,58 +1,90 @@
 """Keep the corrected user activity mart current as documents arrive in loads.
 
-Each load's raw documents are appended to the received-document tables.  The
-users touched by the load (any user id that a document with one of its
-business keys names, now or before) have their mart rows recomputed from everything received so far; all other
-rows are kept.  A load without documents changes nothing, and the final mart
-does not depend on how documents were split into loads.
+For each collection the first row of every business key is kept as a staged
+table, and a load is merged into it: only keys that arrive are compared.  Then
+the mart rows of the users whom the load touched are computed anew from the
+staged rows; all others stay.  The result does not depend on how documents were
+split into loads, and a load without documents changes nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmarts.operators.cleaning import dedup_first
+from docmarts.plans.common import raw
 from docmarts.plans.marts import USER_ACTIVITY_COLUMNS, user_activity
-from docmarts.plans.profiles import BUSINESS_KEYS
 from docmarts.plans.refresh import USER_ACTIVITY_INPUTS
-from docmarts.plans.staging import SPECS, transform
-from docmarts.sinks.tables import LOAD_ID, append_table, new_load_id, replace_table, table_exists
+from docmarts.plans.staging import POS, SPECS, finished, first_rows
+from docmarts.session import run_dir, saved
+from docmarts.sinks.tables import replace_table, table_exists
 from docmarts.sources.collections import read_table
 
 
-def apply_load(spark: SparkSession, store_dir: str, load: dict[str, DataFrame]) -> DataFrame:
-    """Merge one load (raw documents per input collection) into the stored mart; returns it."""
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of ``keys``, where null equals null."""
+    return rows.join(keys, reduce(lambda a, b: a & b, (rows[k].eqNullSafe(keys[k]) for k in keys.columns)), how)
+
+
+def merge_staged(spark: SparkSession, path: str, documents: DataFrame, name: str) -> DataFrame:
+    """Merge a load into the staged first rows at ``path``; returns the users whose rows it may have changed.
+
+    Rows stay as they are before incomplete ones are dropped: an incomplete
+    first row also keeps later ones of its key out.
+    """
+    key = list(SPECS[name].key)
+    arrived = saved(first_rows(documents, SPECS[name]), "arrived")
+    users = arrived.select("user_id")
+    if table_exists(spark, path):
+        staged = read_table(spark, path)
+        keys = arrived.select(*key)
+        known = saved(_matching(staged, keys, "left_semi"), "arrived-before")
+        # The former owner of a key may lose it.
+        users = users.union(known.select("user_id"))
+        order = ["_seq", *([POS] if POS in arrived.columns else [])]
+        first = dedup_first(known.unionByName(arrived, allowMissingColumns=True), key, order)
+        arrived = _matching(staged, keys, "left_anti").unionByName(first, allowMissingColumns=True)
+    replace_table(arrived, path)
+    return users
+
+
+def apply_load(spark: SparkSession, store_dir: str, load: dict[str, DataFrame]) -> DataFrame | None:
+    """Merge one load (raw documents per input collection) into the stored mart and return it.
+
+    None as long as no load had documents.
+    """
     mart_path = f"{store_dir}/user_activity_mart"
-    docs = {n: df for n, df in load.items() if n in USER_ACTIVITY_INPUTS and not df.isEmpty()}
-    if not docs:
-        return read_table(spark, mart_path) if table_exists(spark, mart_path) else None
-    from docmarts.session import shared_dir
-    shared_dir(spark)
-    load_id = new_load_id()
-    for name, df in docs.items():
-        append_table(df, f"{store_dir}/received/{name}", load_id)
-    touched = None
-    for name, df in docs.items():
-        # All owners of the keys that arrive: a document from before may lose its place to one of these.
-        key = BUSINESS_KEYS[name]
-        keys = df.select(F.col(key).alias("__key")).distinct()
-        received = read_table(spark, f"{store_dir}/received/{name}")
-        u = received.join(keys, received[key].eqNullSafe(keys["__key"]), "left_semi").select("user_id").distinct()
-        touched = u if touched is None else touched.union(u)
-    touched = touched.distinct().checkpoint(eager=True)
-
-    def staged(name: str) -> DataFrame:
-        path = f"{store_dir}/received/{name}"
-        if not table_exists(spark, path):
-            return transform(docs[name].limit(0), SPECS[name])
-        received = read_table(spark, path).drop(LOAD_ID)
-        rows = transform(received, SPECS[name])
-        return rows.join(touched, rows["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
-
-    fresh = user_activity(*[staged(n) for n in USER_ACTIVITY_INPUTS], multiply=False)
-    if table_exists(spark, mart_path):
-        old = read_table(spark, mart_path)
-        kept = old.join(touched, old["user_id"].eqNullSafe(touched["user_id"]), "left_anti")
-        fresh = kept.select(*USER_ACTIVITY_COLUMNS).unionByName(fresh.select(*USER_ACTIVITY_COLUMNS))
-    replace_table(fresh, mart_path)
-    return read_table(spark, mart_path)
+    users = [merge_staged(spark, f"{store_dir}/staged/{name}", documents, name)
+             for name, documents in load.items() if name in USER_ACTIVITY_INPUTS and not documents.isEmpty()]
+    if users:
+        touched = saved(reduce(DataFrame.union, users).distinct(), "touched-users")
+
+        def staged(name: str) -> DataFrame:
+            path = f"{store_dir}/staged/{name}"
+            rows = read_table(spark, path) if table_exists(spark, path) else first_rows(load[name].limit(0), SPECS[name])
+            return finished(_matching(rows, touched, "left_semi"), SPECS[name])
+
+        mart = user_activity(*[staged(n) for n in USER_ACTIVITY_INPUTS], multiply=False).select(*USER_ACTIVITY_COLUMNS)
+        if table_exists(spark, mart_path):
+            mart = _matching(read_table(spark, mart_path), touched, "left_anti").unionByName(mart)
+        replace_table(mart, mart_path)
+    return read_table(spark, mart_path) if table_exists(spark, mart_path) else None
+
+
+def incremental_user_activity_mart(spark: SparkSession, source_dir: str, loads: int = 3) -> DataFrame:
+    """Build the mart from a backlog in several loads, cut along the source order, and return it."""
+    store = run_dir(spark, "incremental_mart")
+    backlog = {}
+    for name in USER_ACTIVITY_INPUTS:
+        documents = raw(spark, source_dir, name)
+        low, high = documents.agg(F.min("_seq"), F.max("_seq")).first()
+        width = ((high or 0) - (low or 0)) // loads + 1
+        backlog[name] = documents.withColumn("__load", F.floor((F.col("_seq") - (low or 0)) / width))
+    mart = None
+    for i in range(loads):
+        mart = apply_load(spark, store, {n: d.where(F.col("__load") == i).drop("__load") for n, d in backlog.items()})
+    return mart if mart is not None else user_activity(
+        *[finished(first_rows(d.drop("__load"), SPECS[n]), SPECS[n]) for n, d in backlog.items()], multiply=False)

@@ -87,8 +87,8 @@ SPECS: dict[str, DatasetSpec] = {
 }
 
 
-def transform(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The cleaning steps of one load, as a lazy plan over the raw documents."""
+def first_rows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Unnested documents with lists as text, one row per key: the first in source order (``_seq``, then position)."""
     present = set(raw.columns)
     for col in spec.key + spec.times:
         if col not in present and not (spec.explode and col in ("date", spec.explode[1])):
@@ -105,7 +105,11 @@ def transform(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
         order.append(POS)
     if spec.list_text:
         df = lists_to_text(df, spec.list_text)
-    df = dedup_first(df, spec.key, order)
+    return dedup_first(df, spec.key, order)
+
+
+def finished(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The steps after the dedup, each row on its own."""
     if spec.drop_incomplete is not None:
         cols = spec.drop_incomplete or [c for c in df.columns if c != POS]
         df = drop_incomplete(df, cols)
@@ -120,6 +124,11 @@ def transform(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
     return key_first(df, spec.key)
 
 
+def transform(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The cleaning steps of one load, as a lazy plan over the raw documents."""
+    return finished(first_rows(raw, spec), spec)
+
+
 @dataclass
 class LoadResult:
     """Outcome of one staging load."""

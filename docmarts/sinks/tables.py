@@ -4,7 +4,8 @@
   and swaps it in only after the write job committed.  A failing plan (for
   example a time text that is not ISO 8601) therefore leaves the previous
   table readable and unchanged.  The previous version is kept beside the
-  table as ``<path>.previous-<run>`` for rollback; removing old versions is a
+  table as ``<path>.previous-<run>`` for rollback.  The one before that is
+  deleted if this process wrote it; removing those of earlier processes is a
   retention decision left to the operator.
 * **Append** relies on Spark's commit protocol: a failed job adds no files.
 * **Append new keys** adds only rows whose key is absent from the table.
@@ -74,6 +75,10 @@ def _writer(df: DataFrame, layout: Layout | None, fmt: str, mode: str):
     return w
 
 
+#: Tables that this process wrote, each with its former version if that is from this process too.
+_own_versions: dict[str, str | None] = {}
+
+
 def replace_table(df: DataFrame, path: str, layout: Layout | None = None, fmt: str = "parquet") -> str:
     """Replace the table at ``path`` with ``df``'s rows; all or nothing.
 
@@ -102,6 +107,10 @@ def replace_table(df: DataFrame, path: str, layout: Layout | None = None, fmt: s
         if previous:
             fs.rename(spark._jvm.org.apache.hadoop.fs.Path(previous), target)
         raise RuntimeError(f"could not move the new version into {path}")
+    older = _own_versions.get(path)
+    if older:
+        fs.delete(spark._jvm.org.apache.hadoop.fs.Path(older), True)
+    _own_versions[path] = previous if path in _own_versions else None
     return previous
 
 
