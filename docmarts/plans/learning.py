@@ -122,9 +122,10 @@ def top_products(train: DataFrame, catalog: DataFrame, k: int = 10, own_slots: i
     top = counts.orderBy(F.col("n").desc(), F.col("product_id")).limit(k).collect()
     if not top:
         return train.sparkSession.createDataFrame([], "user_id bigint, rank int, product_id bigint")
-    last = in_catalog.groupBy("user_id").agg(F.max("event_time").alias("__last"))
-    age_days = F.datediff(F.col("__last"), F.col("event_time"))
-    own = in_catalog.join(last, "user_id").groupBy("user_id", "product_id").agg(
+    # One common reference day keeps the order that each user's own last day would give.
+    last = in_catalog.agg(F.max("event_time")).first()[0]
+    age_days = F.datediff(F.lit(last), F.col("event_time"))
+    own = in_catalog.groupBy("user_id", "product_id").agg(
         F.sum(w * F.exp(-age_days / F.lit(decay_days))).alias("own"))
     own_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("own").desc(), "product_id"))
     # Scores: popular product at position p gets k - p; a user's own

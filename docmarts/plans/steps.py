@@ -20,7 +20,7 @@ from docmarts.plans.common import raw, raw_path, staged_rows
 from docmarts.plans.marts import support_efficiency_daily
 from docmarts.plans.staging import SPECS, replicate
 from docmarts.plans.warehouse import build_mart, load
-from docmarts.session import run_dir
+from docmarts.session import run_dir, saved
 from docmarts.sinks.tables import Layout, replace_table
 from docmarts.sinks.warehouse import Warehouse
 from docmarts.sources.collections import read_collection, read_table
@@ -179,10 +179,13 @@ def round_half_up(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_left(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged sessions left-joined to their user's query count; unmatched sessions stay."""
+    """Staged sessions left-joined to their user's query count; unmatched sessions stay.
+
+    The counts are stored first: Spark can then split the sessions of a heavy user over tasks.
+    """
     s = staged_rows(spark, source_dir, "user_sessions").select("_seq", "session_id", "user_id")
     q = staged_rows(spark, source_dir, "search_queries").groupBy("user_id").agg(F.count(F.lit(1)).alias("queries"))
-    return s.join(q, "user_id", "left")
+    return s.join(saved(q, "query-counts"), "user_id", "left")
 
 
 def join_left_chain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,9 +244,11 @@ def agg_min_max(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def agg_sum_avg(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user: sum and mean of session minutes (nulls skipped)."""
-    m = micros_between("start_time", "end_time") / F.lit(60_000_000.0)
-    return staged_rows(spark, source_dir, "user_sessions").groupBy("user_id").agg(
-        F.sum(m).alias("total_minutes"), F.avg(m).alias("avg_minutes"))
+    us = micros_between("start_time", "end_time")
+    sums = staged_rows(spark, source_dir, "user_sessions").groupBy("user_id").agg(
+        F.sum(us.cast("decimal(38,0)")).cast("double").alias("us"), F.count(us).alias("n"))
+    minutes = F.col("us") / 60_000_000.0
+    return sums.select("user_id", minutes.alias("total_minutes"), (minutes / F.nullif("n", F.lit(0))).alias("avg_minutes"))
 
 
 def agg_avg_if(spark: SparkSession, source_dir: str) -> DataFrame:
