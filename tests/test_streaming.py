@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from docmarts.plans import reference_sql as ref
+from docmarts.session import run_dir
 from docmarts.streaming import jobs
-from _checks.streaming.arrivals import run_in_parts
+from tests.arrivals import run_in_parts
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
-SF = os.environ.get("CHECK_SF", "0.01")
-
 
 @pytest.fixture(scope="module")
-def folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{SF}")
+def folder(sf_dir):
+    return sf_dir
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +64,16 @@ def test_price_append_in_order(spark, folder, con):
     assert len(got) <= out.count() <= single_run
 
 
-def test_late_events_are_quarantined(spark, folder):
-    out = run_in_parts(spark, folder, jobs.stream_event_counts, "event_logs", parts=6, lateness_minutes=60)
-    quarantined = out["quarantine"]
-    counted = out["counts"].agg({"events": "sum"}).first()[0]
-    held = quarantined.count() if quarantined is not None else 0
-    total = spark.read.parquet(os.path.join(folder, "event_logs.parquet")).select("event_id").distinct().count()
-    assert counted + held <= total
+def test_late_events_are_quarantined_and_not_counted(spark):
+    inbox, state = f"{run_dir(spark, 'late-test')}/event_logs", run_dir(spark, "late-test")
+    # Made-up events in three arrivals; an hour of lateness is allowed.
+    arrivals = [[(1, "10T12:00:00"), (2, "10T09:00:00")], [(3, "10T11:00:00"), (4, "10T10:59:59"), (5, None), (6, "10T15:00:00")],
+                [(7, "10T13:59:59"), (8, "10T14:00:00")]]
+    for events in arrivals:
+        rows = [(str(i), i, i, t and f"2025-03-{t}", "view", 1, "s", None) for i, t in events]
+        spark.createDataFrame(rows, "_id string, _seq long, event_id long, timestamp string, event_type string, user_id long, "
+                                    "session_id string, details string").coalesce(1).write.mode("append").parquet(inbox)
+        out = jobs.stream_event_counts(spark, inbox, state, lateness_minutes=60)
+    assert sorted(r.event_id for r in out["quarantine"].collect()) == [4, 7]
+    hours = {r.window_start.hour: r.events for r in out["counts"].collect()}
+    assert hours == {12: 1, 9: 1, 11: 1, 15: 1, 14: 1}
