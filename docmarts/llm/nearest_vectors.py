@@ -47,32 +47,31 @@ def collisions(values: np.ndarray, wanted: np.ndarray, target: int) -> list[np.n
     if target >= rows:
         return [np.arange(rows)] * len(wanted)
     order = np.argsort(values, axis=0, kind="stable")
-    ordered = np.take_along_axis(values, order, axis=0)
+    ordered = np.ascontiguousarray(np.take_along_axis(values, order, axis=0).T)
     need = int(np.ceil(THRESHOLD * arrays))
     sample = values[::-(-rows // SAMPLE)]
     share = -(-target * len(sample) // rows) - 1
     passing = lambda w: np.partition(np.abs(sample - w), need - 1, axis=1)[:, need - 1]
     width = np.array([np.partition(passing(w), share)[share] for w in wanted]) + 1e-12
     widening = WIDENING
-    counts = np.zeros((len(wanted), rows), np.int16)
-    opened = np.stack([np.searchsorted(ordered[:, i], wanted[:, i]) for i in range(arrays)])
-    opened = np.stack([opened, opened])
+    # The place of each row in each array tells whether a window holds it.
+    places = np.empty((arrays, rows), np.uint16 if rows <= 1 << 16 else np.uint32)
+    np.put_along_axis(places, order.T, np.arange(rows, dtype=places.dtype)[None], axis=1)
     found: list[np.ndarray | None] = [None] * len(wanted)
     active = np.arange(len(wanted))
     while len(active):
-        for i in range(arrays):
-            low = np.searchsorted(ordered[:, i], wanted[active, i] - width[active], side="left")
-            high = np.searchsorted(ordered[:, i], wanted[active, i] + width[active], side="right")
-            for q, a, b, c, d in zip(active, low, opened[0, i, active], opened[1, i, active], high):
-                counts[q, order[a:b, i]] += 1
-                counts[q, order[c:d, i]] += 1
-            opened[0, i, active] = np.minimum(low, opened[0, i, active])
-            opened[1, i, active] = np.maximum(high, opened[1, i, active])
-        passed = counts[active] >= need
-        done = passed.sum(axis=1) >= target
-        for q, hits in zip(active[done], passed[done]):
-            found[q] = np.flatnonzero(hits)
-        active = active[~done]
+        edges = np.stack([np.stack([np.searchsorted(ordered[i], wanted[active, i] - width[active], side="left"),
+                                    np.searchsorted(ordered[i], wanted[active, i] + width[active], side="right")])
+                          for i in range(arrays)], axis=2)
+        open_queries = []
+        for q, low, high in zip(active, *edges):
+            inside = places - low.astype(places.dtype)[:, None] < (high - low)[:, None].astype(np.uint32)
+            hits = np.flatnonzero(inside.sum(axis=0, dtype=np.uint16) >= need)
+            if len(hits) >= target:
+                found[q] = hits
+            else:
+                open_queries.append(q)
+        active = np.array(open_queries, np.int64)
         width *= widening
         widening *= widening
     return found
