@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmarts.functions.times import micros_between
+from docmarts.session import saved
 
 _B = "__bucket"
 
@@ -99,6 +100,24 @@ def with_next(df: DataFrame, key: str, order: list[str], values: list[str], buck
     return df.join(after, [key, _B]).withColumn("next", F.coalesce(within, F.col("__after"))).drop(_B, "__after")
 
 
+def with_lower_count(df: DataFrame, group: str, value: str, alias: str) -> DataFrame:
+    """Add how many rows of the same ``group`` have a strictly lower ``value``.
+
+    Equal values are counted together and dealt to tasks by ranges, so a large
+    group is sorted by many tasks; each range adds what the earlier ones hold.
+    ``df`` is read twice.  Neither column may be null.
+    """
+    counts = df.groupBy(group, value).agg(F.count("*").alias("__n")).repartitionByRange(group, value)
+    counts = saved(counts.withColumn(_B, F.spark_partition_id()), "value-counts")
+    earlier = Window.partitionBy(group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.groupBy(group, _B).agg(F.sum("__n").alias("__sum")) \
+        .select(group, _B, F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before"))
+    within = F.sum("__n").over(Window.partitionBy(group, _B).orderBy(value)) - F.col("__n")
+    lower = counts.withColumn("__within", within).join(before, [group, _B]) \
+        .select(group, value, (F.col("__before") + F.col("__within")).alias(alias))
+    return df.join(saved(lower, "lower-counts"), [group, value])
+
+
 def week_start(ts) -> Column:
     """Monday 00:00 UTC of the week holding ``ts``, as a date."""
     c = F.col(ts) if isinstance(ts, str) else ts

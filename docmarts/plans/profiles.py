@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmarts.functions.numbers import ratio_half_up
+from docmarts.functions.numbers import exact_decimal, ratio_half_up
 from docmarts.functions.times import bad_time_text, parse_utc
 from docmarts.operators.cleaning import distinct_documents
+from docmarts.operators.ordered import with_lower_count
 from docmarts.plans.common import raw, raw_path
+from docmarts.plans.events import events, purchases
+from docmarts.plans.reference_sql import CLEAN_EVENTS_SQL, json_field
+from docmarts.session import saved
 from docmarts.sources.collections import COLLECTIONS
 
 USER_TABLES = ["event_logs", "user_sessions", "search_queries", "support_tickets",
@@ -172,3 +176,44 @@ def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'quality')}/raw_quality_report"
     replace_table(raw_quality_report_of(spark, source_dir), path)
     return read_table(spark, path)
+
+
+def value_scores(bought: DataFrame, levels: int = 5) -> DataFrame:
+    """Customers scored 1 to ``levels`` by how recently, how often and for how much they bought, per currency.
+
+    ``bought`` has user_id, currency, event_time and amount, none of them null.
+    A score tells which share of the currency's customers has a lower value.
+    """
+    customers = saved(bought.groupBy("user_id", "currency").agg(
+        F.max("event_time").alias("last_purchase"), F.count("*").alias("purchases"),
+        F.round(F.sum(exact_decimal("amount")), 2).alias("spent")), "customers")
+    sizes = customers.groupBy("currency").agg(F.count("*").alias("__size"))
+    scored = customers.join(sizes, "currency")
+    for value, score in (("last_purchase", "recency"), ("purchases", "frequency"), ("spent", "money")):
+        scored = saved(with_lower_count(scored, "currency", value, "__lower").withColumn(
+            score, (1 + F.floor(F.col("__lower") * levels / F.col("__size"))).cast("int")).drop("__lower"), "scores")
+    return scored.select("user_id", "currency", "last_purchase", "purchases", F.col("spent").cast("double").alias("spent"),
+                         "recency", "frequency", "money")
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's value scores, from the purchases of the event log."""
+    return value_scores(purchases(events(spark, source_dir)).where(F.col("user_id").isNotNull()))
+
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH e AS ({CLEAN_EVENTS_SQL}),
+p AS (
+    SELECT user_id, event_time, {json_field('details', 'amount', 'double')} AS amount,
+           upper(trim({json_field('details', 'currency', 'string')})) AS currency
+    FROM e WHERE event_type = 'purchase' AND event_time IS NOT NULL AND user_id IS NOT NULL),
+c AS (
+    SELECT user_id, currency, max(event_time) AS last_purchase, count(*) AS purchases,
+           round(sum(CAST(amount AS DECIMAL(38, 10))), 2) AS spent
+    FROM p WHERE amount IS NOT NULL AND currency IS NOT NULL GROUP BY ALL)
+SELECT user_id, currency, last_purchase, purchases, spent::DOUBLE AS spent,
+       (1 + 5 * (rank() OVER (PARTITION BY currency ORDER BY last_purchase) - 1) // count(*) OVER g)::INTEGER AS recency,
+       (1 + 5 * (rank() OVER (PARTITION BY currency ORDER BY purchases) - 1) // count(*) OVER g)::INTEGER AS frequency,
+       (1 + 5 * (rank() OVER (PARTITION BY currency ORDER BY c.spent) - 1) // count(*) OVER g)::INTEGER AS money
+FROM c WINDOW g AS (PARTITION BY currency)
+"""

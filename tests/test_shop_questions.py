@@ -11,9 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docmarts.operators.ordered import with_next
+from docmarts.operators.ordered import with_lower_count, with_next
 from docmarts.operators.pairs import pair_counts
-from docmarts.plans import prices, recommendations, search
+from docmarts.plans import prices, profiles, recommendations, search
 from docmarts.plans.common import staged_rows
 from docmarts.plans.events import events
 from docmarts.plans.forecasts import churn_risk, forecast, stay_away_risk, support_volume_forecast
@@ -25,7 +25,8 @@ from tests.conftest import data_dir, duck_for
 @pytest.mark.parametrize("job, sql", [
     (recommendations.products_viewed_together, recommendations.PRODUCTS_VIEWED_TOGETHER_SQL),
     (prices.price_change_impact, prices.PRICE_CHANGE_IMPACT_SQL),
-    (search.search_reformulations, search.SEARCH_REFORMULATIONS_SQL)])
+    (search.search_reformulations, search.SEARCH_REFORMULATIONS_SQL),
+    (profiles.customer_value_scores, profiles.CUSTOMER_VALUE_SCORES_SQL)])
 def test_jobs_equal_their_sql(spark, request, folder, job, sql):
     folder = request.getfixturevalue(folder)
     assert_same(job(spark, folder), duck_for(folder), sql)
@@ -51,6 +52,13 @@ def test_next_row_across_buckets(spark):
         assert (tuple(r.next) if r.next else None) == min(later, default=None)
 
 
+def test_lower_values_over_many_ranges(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice("aab"), rng.randrange(25)) for _ in range(200)]
+    got = with_lower_count(spark.createDataFrame(rows, "kind string, size long"), "kind", "size", "lower").collect()
+    assert len(got) == 200 and all(r.lower == sum(k == r.kind and v < r["size"] for k, v in rows) for r in got)
+
+
 def test_forecast_beats_the_last_week_and_reads_nothing_later(spark, sf_dir):
     start = dt.date(2025, 12, 1)
     rows = support_volume_forecast(spark, sf_dir).toPandas()
