@@ -1,4 +1,4 @@
-"""The two marts, built from staged tables.
+"""The marts, built from staged tables.
 
 Support efficiency: daily ticket counts by status and mean resolution time per
 issue type, each row carrying its month's totals.  One partial/final
@@ -12,6 +12,8 @@ mean and distinct counts do not.  So each side is reduced to one row per user
 first (eager aggregation) and the multiplicity is applied arithmetically:
 the joined rows are never built.  The per-user rows of the four sides are
 combined by a union and one grouping on ``user_id`` instead of three joins.
+
+Product activity: one row per product with its demand, reviews and last price.
 """
 
 from __future__ import annotations
@@ -19,8 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docmarts.functions.details import parse_details
 from docmarts.functions.numbers import minutes_half_up
+from docmarts.functions.text import normalize_label
 from docmarts.functions.times import format_day_first, format_month, micros_between
+from docmarts.plans.reference_sql import STAGED_EVENT_LOGS_SQL, STAGED_MODERATION_QUEUE_SQL, STAGED_PRICE_HISTORY_SQL, json_field
 
 DEC = "decimal(38,0)"
 
@@ -173,3 +178,49 @@ def mart_user_activity(spark, source_dir: str) -> DataFrame:
 def mart_user_activity_corrected(spark, source_dir: str) -> DataFrame:
     """User activity mart with true per-user session totals."""
     return _user_activity_job(spark, source_dir, False)
+
+
+def product_activity(events: DataFrame, reviews: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row per product: views, cart additions, purchases, buyers, reviews and the last listed price.
+
+    Takes the staged tables.  Prices may be there several times, since their
+    loads append.  Events are counted per product, type and user before they
+    meet the other tables, which spreads a bestseller over many tasks.
+    """
+    kind = normalize_label("event_type")
+    acts = events.select(parse_details("details")["product_id"].alias("product_id"), kind.alias("kind"), "user_id") \
+        .where(F.col("kind").isin("view", "add_to_cart", "purchase")).groupBy("product_id", "kind", "user_id").agg(F.count("*").alias("number"))
+    written = reviews.groupBy("product_id", F.when(F.col("flags") != "", "flagged").otherwise("clean").alias("kind")) \
+        .agg(F.count("*").alias("number"))
+    # The least of these is the latest price, the lowest of its day, and then the first currency.
+    listed = prices.groupBy("product_id").agg(F.min(F.struct(
+        (-F.unix_micros(F.col("date").cast("timestamp"))).alias("age"), "price", "currency")).alias("last"))
+    parts = acts.unionByName(written, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
+
+    def number(*kinds):
+        return F.coalesce(F.sum(F.when(F.col("kind").isin(*kinds), F.col("number"))), F.lit(0))
+
+    return parts.where("product_id is not null").groupBy("product_id").agg(
+        number("view").alias("views"), number("add_to_cart").alias("carts"), number("purchase").alias("purchases"),
+        F.count(F.when(F.col("kind") == "purchase", F.col("user_id"))).alias("buyers"),
+        number("flagged", "clean").alias("reviews"), number("flagged").alias("flagged_reviews"), F.min("last").alias("last"),
+    ).select("*", F.col("last.price").alias("last_price"), F.col("last.currency").alias("currency")).drop("last")
+
+
+PRODUCT_MART_SQL = f"""
+WITH e AS (
+    SELECT {json_field('details', 'product_id', 'bigint')} AS product_id, lower(trim(event_type)) AS kind, user_id
+    FROM ({STAGED_EVENT_LOGS_SQL}) WHERE kind IN ('view', 'add_to_cart', 'purchase')),
+r AS (SELECT product_id, flags FROM ({STAGED_MODERATION_QUEUE_SQL})),
+p AS (
+    SELECT product_id, price, currency FROM ({STAGED_PRICE_HISTORY_SQL})
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY date DESC, price, currency) = 1)
+SELECT product_id, coalesce(views, 0) AS views, coalesce(carts, 0) AS carts, coalesce(purchases, 0) AS purchases,
+       coalesce(buyers, 0) AS buyers, coalesce(reviews, 0) AS reviews, coalesce(flagged_reviews, 0) AS flagged_reviews,
+       price AS last_price, currency
+FROM (SELECT product_id, count(*) FILTER (WHERE kind = 'view') AS views, count(*) FILTER (WHERE kind = 'add_to_cart') AS carts,
+             count(*) FILTER (WHERE kind = 'purchase') AS purchases, count(DISTINCT user_id) FILTER (WHERE kind = 'purchase') AS buyers
+      FROM e GROUP BY ALL)
+FULL JOIN (SELECT product_id, count(*) AS reviews, count(*) FILTER (WHERE flags <> '') AS flagged_reviews FROM r GROUP BY ALL) USING (product_id)
+FULL JOIN p USING (product_id) WHERE product_id IS NOT NULL
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmarts.plans.common import raw_path
-from docmarts.plans.marts import support_efficiency, user_activity
+from docmarts.plans.marts import product_activity, support_efficiency, user_activity
 from docmarts.plans.staging import SPECS, LoadResult, replicate
 from docmarts.sinks.tables import LOAD_ID, Layout, new_load_id, replace_table, table_exists
 from docmarts.sources.collections import COLLECTIONS, read_table
@@ -132,6 +132,29 @@ def refresh_user_activity(spark: SparkSession, source_dir: str, staged_dir: str,
     return read_table(spark, mart_path)
 
 
+PRODUCT_INPUTS = ["event_logs", "moderation_queue", "product_price_history"]
+
+
+def refresh_products(spark: SparkSession, source_dir: str, staged_dir: str, mart_path: str) -> DataFrame:
+    """Stage events, reviews and prices, then, if all succeeded, rebuild the product mart from the staged tables.
+
+    The mart is range-partitioned and sorted by product id.  Each refresh
+    appends the prices again, which changes nothing in the mart.
+    """
+    _, failed = stage_collections(spark, source_dir, staged_dir, PRODUCT_INPUTS)
+    if failed:
+        raise RuntimeError(f"staging failed for {sorted(failed)}; the mart keeps its previous rows") from next(iter(failed.values()))
+    missing = [n for n in PRODUCT_INPUTS if not table_exists(spark, f"{staged_dir}/{n}")]
+    if missing:
+        raise RuntimeError(f"no staged table yet for {missing}")
+
+    def build():
+        replace_table(product_activity(*(_staged(spark, staged_dir, n) for n in PRODUCT_INPUTS)), mart_path,
+                      Layout(cluster_by=("product_id",)))
+    with_retry(build, "product_mart")
+    return read_table(spark, mart_path)
+
+
 def replicate_all_collections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Job: stage all seven collections into a fresh folder and return the audit table."""
     from docmarts.session import run_dir
@@ -153,3 +176,10 @@ def refresh_user_activity_job(spark: SparkSession, source_dir: str) -> DataFrame
     base = run_dir(spark, "refresh_user_activity")
     return refresh_user_activity(spark, source_dir, f"{base}/staged",
                                  f"{base}/mart/user_activity_mart")
+
+
+def refresh_product_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job: stage events, reviews and prices and build the stored product mart."""
+    from docmarts.session import run_dir
+    base = run_dir(spark, "refresh_products")
+    return refresh_products(spark, source_dir, f"{base}/staged", f"{base}/mart/product_mart")

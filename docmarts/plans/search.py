@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docmarts.functions.details import parse_details
 from docmarts.functions.numbers import ratio_half_up
 from docmarts.functions.text import with_term
 from docmarts.functions.times import micros_between, parse_utc
 from docmarts.operators.cleaning import dedup_first
 from docmarts.operators.ordered import with_next
 from docmarts.plans.common import raw
-from docmarts.plans.reference_sql import CLEAN_QUERIES_SQL
+from docmarts.plans.reference_sql import CLEAN_EVENTS_SQL, CLEAN_QUERIES_SQL, json_field
 from docmarts.session import saved
 
 
@@ -157,3 +158,62 @@ WITH q AS (
 SELECT term, n[2] AS next_term, count(*) AS reformulations, count(DISTINCT user_id) AS users
 FROM q WHERE results_count = 0 AND n[3] > 0 AND n[2] <> term AND n[1] <= query_time + INTERVAL 10 MINUTES GROUP BY ALL
 """
+
+
+def with_latest_query(actions: DataFrame, queries: DataFrame, minutes: int) -> DataFrame:
+    """Add ``query`` (query_time, query_id, term) to each action: its user's latest query so far, if at most ``minutes`` old.
+
+    Time is cut into buckets of that length and each query stands in its own
+    bucket and the next.  So one pass over a bucket finds the query, and a
+    busy user is spread over many tasks.
+    """
+    width = minutes * 60_000_000
+
+    def bucket(time):
+        return F.floor(F.unix_micros(F.col(time).cast("timestamp")) / width)
+
+    asked = queries.select("user_id", F.explode(F.array(bucket("query_time"), bucket("query_time") + 1)).alias("__bucket"),
+                           F.col("query_time").alias("__time"), F.struct("query_time", "query_id", "term").alias("query"))
+    done = actions.withColumns({"__bucket": bucket("event_time"), "__time": F.col("event_time"), "__action": F.lit(True)})
+    # Queries come before actions of the same moment, since nulls sort first.
+    so_far = Window.partitionBy("user_id", "__bucket").orderBy("__time", "__action").rowsBetween(Window.unboundedPreceding, 0)
+    found = done.unionByName(asked, allowMissingColumns=True).withColumn("query", F.max("query").over(so_far)).where("__action")
+    fresh = micros_between(F.col("query.query_time"), "event_time") <= width
+    return found.withColumn("query", F.when(fresh, F.col("query"))).drop("__bucket", "__time", "__action")
+
+
+def rank_results(actions: DataFrame, queries: DataFrame, minutes: int = 30, top: int = 10) -> DataFrame:
+    """The ``top`` products of each term by the number of users who went on to them within ``minutes``.
+
+    ``actions`` are user_id, event_time and product_id; ``queries`` are cleaned.
+    An action counts for its user's latest query only, so one without a term hides those before it.
+    """
+    known = lambda time: F.col("user_id").isNotNull() & F.col(time).isNotNull()
+    led = with_latest_query(actions.where(known("event_time")), queries.where(known("query_time")), minutes)
+    users = led.where("query.term is not null").select("query.term", "product_id", "user_id").distinct() \
+        .groupBy("term", "product_id").agg(F.count("*").alias("users"))
+    place = Window.partitionBy("term").orderBy(F.col("users").desc(), "product_id")
+    return users.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= top).select("term", "rank", "product_id", "users")
+
+
+def search_result_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per search term, the ten products that most users opened, put in the cart or bought after it."""
+    from docmarts.plans.events import ENGAGEMENT_TYPES, events
+    actions = events(spark, source_dir).where(F.col("event_type").isin(*ENGAGEMENT_TYPES)) \
+        .select("user_id", "event_time", parse_details("details")["product_id"].alias("product_id")).where("product_id is not null")
+    return rank_results(actions, search_queries(spark, source_dir))
+
+
+SEARCH_RESULT_RANKING_SQL = f"""
+WITH q AS (
+    SELECT user_id, query_time, term FROM ({CLEAN_QUERIES_SQL}) WHERE user_id IS NOT NULL AND query_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id, query_time ORDER BY query_id DESC) = 1),
+e AS (
+    SELECT user_id, event_time, {json_field('details', 'product_id', 'bigint')} AS product_id
+    FROM ({CLEAN_EVENTS_SQL}) WHERE event_type IN ('view', 'add_to_cart', 'purchase'))
+SELECT term, row_number() OVER (PARTITION BY term ORDER BY count(DISTINCT e.user_id) DESC, product_id)::INTEGER AS rank,
+       product_id, count(DISTINCT e.user_id) AS users
+FROM e ASOF JOIN q ON e.user_id = q.user_id AND e.event_time >= q.query_time
+WHERE product_id IS NOT NULL AND term IS NOT NULL AND event_time <= query_time + INTERVAL 30 MINUTES
+GROUP BY term, product_id QUALIFY rank <= 10
+"""

@@ -7,8 +7,10 @@ import tempfile
 
 import pytest
 
-from docmarts.plans.refresh import refresh_support_efficiency
+from docmarts.plans.common import raw
+from docmarts.plans.refresh import PRODUCT_INPUTS, refresh_products, refresh_support_efficiency
 from docmarts.sources.collections import read_table
+from tests.compare import rows_of
 
 COLUMNS = ("_id string, _seq bigint, ticket_id bigint, user_id bigint, issue_type string, status string, "
            "created_at string, updated_at string, messages array<string>, channel string")
@@ -53,3 +55,20 @@ def test_mart_layouts_prune_lookups(spark, small_dir):
     plan = by_user._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id," in plan
     assert by_user.count() == 1
+
+
+def test_product_mart_stays_the_same_when_prices_are_appended_again(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="docmarts-products-")
+    staged, mart = os.path.join(base, "staged"), os.path.join(base, "mart", "products")
+    first = rows_of(refresh_products(spark, small_dir, staged, mart))
+    prices = read_table(spark, f"{staged}/product_price_history").count()
+    assert rows_of(refresh_products(spark, small_dir, staged, mart)) == first and first
+    assert read_table(spark, f"{staged}/product_price_history").count() == 2 * prices
+    # Without documents the staged tables stay; a missing export fails its load and keeps the mart.
+    for name in PRODUCT_INPUTS[:2]:
+        raw(spark, small_dir, name).limit(0).write.parquet(f"{base}/raw/{name}.parquet")
+    with pytest.raises(RuntimeError):
+        refresh_products(spark, f"{base}/raw", staged, mart)
+    assert rows_of(read_table(spark, mart)) == first
+    raw(spark, small_dir, PRODUCT_INPUTS[2]).limit(0).write.parquet(f"{base}/raw/{PRODUCT_INPUTS[2]}.parquet")
+    assert rows_of(refresh_products(spark, f"{base}/raw", staged, mart)) == first

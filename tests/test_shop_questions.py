@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docmarts.operators.ordered import with_lower_count, with_next
 from docmarts.operators.pairs import pair_counts
-from docmarts.plans import prices, profiles, recommendations, search
+from docmarts.plans import marts, prices, profiles, recommendations, references, refresh, search
 from docmarts.plans.common import staged_rows
 from docmarts.plans.events import events
 from docmarts.plans.forecasts import churn_risk, forecast, stay_away_risk, support_volume_forecast
@@ -26,12 +26,29 @@ from tests.conftest import data_dir, duck_for
     (recommendations.products_viewed_together, recommendations.PRODUCTS_VIEWED_TOGETHER_SQL),
     (prices.price_change_impact, prices.PRICE_CHANGE_IMPACT_SQL),
     (search.search_reformulations, search.SEARCH_REFORMULATIONS_SQL),
+    (search.search_result_ranking, search.SEARCH_RESULT_RANKING_SQL),
+    (references.broken_references, references.BROKEN_REFERENCES_SQL),
+    (refresh.refresh_product_mart, marts.PRODUCT_MART_SQL),
     (profiles.customer_value_scores, profiles.CUSTOMER_VALUE_SCORES_SQL)])
 def test_jobs_equal_their_sql(spark, request, folder, job, sql):
     folder = request.getfixturevalue(folder)
     assert_same(job(spark, folder), duck_for(folder), sql)
 
 
+def test_actions_count_for_the_latest_query_only(spark):
+    at = lambda minute, micros=0: dt.datetime(2025, 3, 1, 10) + dt.timedelta(minutes=minute, microseconds=micros)
+    # Made up: user 1 asks twice at once and then without a term, user 2 asks at the end of a half hour, user 3 has no time.
+    queries = spark.createDataFrame([(1, at(0), 1, "old"), (1, at(0), 2, "shoe"), (1, at(10), 3, None), (2, at(29, 999_999), 4, "shoe"),
+                                     (3, None, 5, "shoe"), (None, at(0), 6, "shoe")],
+                                    "user_id long, query_time timestamp_ntz, query_id long, term string")
+    actions = spark.createDataFrame([(1, at(0), 70), (1, at(9), 71), (1, at(10), 72), (1, at(-1), 73), (2, at(59, 999_999), 71),
+                                     (2, at(60), 74), (2, at(31), 71), (3, at(1), 75), (None, at(1), 76), (2, None, 77)],
+                                    "user_id long, event_time timestamp_ntz, product_id long")
+    got = search.rank_results(actions, queries).collect()
+    assert {(r.term, r["rank"], r.product_id, r.users) for r in got} == {("shoe", 1, 71, 2), ("shoe", 2, 70, 1)}
+    assert search.rank_results(actions, queries.limit(0)).count() == 0 == search.rank_results(actions.limit(0), queries).count()
+
+
 @pytest.mark.parametrize("piece", [1, 3, 500])
 def test_pairs_of_groups_cut_into_pieces(spark, piece):
     rng = random.Random(1)
