@@ -6,6 +6,7 @@ become candidates when all values of some band agree, which happens with
 probability 1 - (1 - s^rows)^bands for similarity s.  Candidates are joined
 on (band, band hash), so no pairs are formed outside shared buckets, and
 each candidate's exact Jaccard index is computed from the shingle sets.
+Equal sets are hashed and compared as one; only the result names all of their rows.
 All steps are built-in expressions (higher-order array functions).
 """
 
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmarts.session import saved
+
 
 def words(text: Column) -> Column:
     """Lower-cased words of a text split on white space."""
@@ -40,15 +43,32 @@ def shingle_sets(df: DataFrame, id_col: str, words_col: str, n: int = 3) -> Data
 
 def near_duplicates(df: DataFrame, id_col: str, set_col: str, threshold: float = 0.7,
                     bands: int = 20, rows: int = 5, seed: int = 7) -> DataFrame:
-    """Pairs (a < b) of rows whose sets have Jaccard index >= ``threshold``.
+    """Pairs (a < b) of rows whose sets have Jaccard index >= ``threshold``; empty sets have none.
+
+    ``bands``, ``rows`` and ``seed`` are those of ``similar_sets``.
+    """
+    in_order = F.sort_array(set_col)
+    keyed = df.where(F.size(set_col) > 0).select(
+        F.col(id_col).alias("id"), F.xxhash64(in_order).alias("__h0"), F.xxhash64(F.lit(1), in_order).alias("__h1"))
+    first = keyed.groupBy("__h0", "__h1").agg(F.min("id").alias("first"))
+    members = saved(keyed.join(first, ["__h0", "__h1"]).select("id", "first"), "equal-sets")
+    distinct = df.join(members.where("id = first").select(F.col("id").alias(id_col)), id_col, "left_semi")
+    pairs = similar_sets(distinct, id_col, set_col, threshold, bands, rows, seed).toDF("first_a", "first_b", "jaccard")
+    itself = members.where("id <> first").select(F.col("first").alias("first_a"), F.col("first").alias("first_b"), F.lit(1.0).alias("jaccard"))
+    named = pairs.unionByName(itself.distinct()).join(members.toDF("a", "first_a"), "first_a").join(members.toDF("b", "first_b"), "first_b")
+    return named.where("first_a <> first_b or a < b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "jaccard")
+
+
+def similar_sets(df: DataFrame, id_col: str, set_col: str, threshold: float, bands: int, rows: int, seed: int) -> DataFrame:
+    """Pairs (a < b) of rows whose sets, none equal to another, have Jaccard index >= ``threshold``.
 
-    With the defaults (20 bands of 5), pairs at similarity 0.8 become
+    With 20 bands of 5, pairs at similarity 0.8 become
     candidates with probability 0.9996 and pairs at 0.5 with 0.47.
     """
     k = bands * rows
     seeds = F.array(*[F.lit(seed * 1000 + i) for i in range(k)])
     sig = F.transform(seeds, lambda s: F.array_min(F.transform(F.col(set_col), lambda x: F.xxhash64(x, s))))
-    signed = df.select(id_col, set_col).where(F.size(set_col) > 0).select(id_col, sig.alias("__sig"))
+    signed = df.select(id_col, sig.alias("__sig"))
     # One column per band, so the signature is referenced (and computed) once per row.
     band_keys = F.array(*[F.struct(F.lit(b).alias("band"),
                                    F.xxhash64(F.slice(F.col("__sig"), b * rows + 1, rows)).alias("h"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docmarts.operators.cleaning import dedup_latest
+from docmarts.operators.similarity import near_duplicates
 from docmarts.plans import events, graphs, learning, moderation, recommendations, sessions
 from docmarts.plans import reference_sql as ref
 from docmarts.plans.common import raw, staged_rows
@@ -67,6 +68,14 @@ def test_components_equal_union_find(spark, sf_dir, duck):
     assert got == want
 
 
+def test_equal_sets_are_named_in_all_their_pairs(spark):
+    long = [f"w{i}" for i in range(40)]
+    sets = {1: long, 2: long[::-1], 3: long, 4: long[:-1], 5: long[:-1], 6: ["x"], 7: [], 8: [], 9: ["x", "y", "z"]}
+    got = near_duplicates(spark.createDataFrame([*sets.items()], "id long, words array<string>"), "id", "words").collect()
+    want = {(a, b): len({*sets[a]} & {*sets[b]}) / len({*sets[a]} | {*sets[b]}) for a in range(1, 6) for b in range(a + 1, 6)}
+    assert {(r.a, r.b): r.jaccard for r in got} == want and len(got) == len(want)
+
+
 def test_near_duplicates_against_all_pairs(spark, sf_dir, duck):
     got = {(r["review_a"], r["review_b"]): r["jaccard"]
            for r in moderation.near_duplicate_reviews(spark, sf_dir).collect()}
