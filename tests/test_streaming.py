@@ -108,6 +108,7 @@ def table_folders(spark):
     (carts.stream_abandoned_carts, "event_id", [1]),
     (jobs.stream_event_logs_to_table, "event_id", [1, 2]),
     (jobs.stream_event_counts_tumbling, "event_type", ["add_to_cart", "purchase"]),
+    (jobs.stream_price_history_append_job, "product_id", [5, 6]),
 ])
 def test_tables_that_are_folders_of_files(spark, table_folders, job, column, values):
     assert sorted(r[column] for r in job(spark, table_folders).collect()) == values
