@@ -110,6 +110,7 @@ def table_folders(spark):
     (jobs.stream_event_counts_tumbling, "event_type", ["add_to_cart", "purchase"]),
     (jobs.stream_price_history_append_job, "product_id", [5, 6]),
     (jobs.stream_purchase_revenue_hourly, "revenue", [2.5]),
+    (jobs.stream_search_zero_results_hourly, "term", ["lamp"]),
 ])
 def test_tables_that_are_folders_of_files(spark, table_folders, job, column, values):
     assert sorted(r[column] for r in job(spark, table_folders).collect()) == values
