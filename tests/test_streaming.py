@@ -111,6 +111,7 @@ def table_folders(spark):
     (jobs.stream_price_history_append_job, "product_id", [5, 6]),
     (jobs.stream_purchase_revenue_hourly, "revenue", [2.5]),
     (jobs.stream_search_zero_results_hourly, "term", ["lamp"]),
+    (jobs.stream_sessionize_events, "user_id", [7, 8]),
 ])
 def test_tables_that_are_folders_of_files(spark, table_folders, job, column, values):
     assert sorted(r[column] for r in job(spark, table_folders).collect()) == values
