@@ -6,7 +6,7 @@ import pytest
 
 from docmarts.plans import reference_sql as ref
 from docmarts.session import run_dir
-from docmarts.streaming import carts, jobs
+from docmarts.streaming import carts, jobs, tickets
 from tests.arrivals import run_in_parts
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -112,6 +112,7 @@ def table_folders(spark):
     (jobs.stream_purchase_revenue_hourly, "revenue", [2.5]),
     (jobs.stream_search_zero_results_hourly, "term", ["lamp"]),
     (jobs.stream_sessionize_events, "user_id", [7, 8]),
+    (tickets.stream_ticket_context, "product_id", [6, None]),
 ])
 def test_tables_that_are_folders_of_files(spark, table_folders, job, column, values):
-    assert sorted(r[column] for r in job(spark, table_folders).collect()) == values
+    assert sorted((r[column] for r in job(spark, table_folders).collect()), key=lambda v: (v is None, v)) == values
