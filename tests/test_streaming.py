@@ -113,6 +113,7 @@ def table_folders(spark):
     (jobs.stream_search_zero_results_hourly, "term", ["lamp"]),
     (jobs.stream_sessionize_events, "user_id", [7, 8]),
     (tickets.stream_ticket_context, "product_id", [6, None]),
+    (jobs.stream_ticket_upsert_job, "ticket_id", [3, 4]),
 ])
 def test_tables_that_are_folders_of_files(spark, table_folders, job, column, values):
     assert sorted((r[column] for r in job(spark, table_folders).collect()), key=lambda v: (v is None, v)) == values
