@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from docmarts.functions.text import normalize_label
 from docmarts.operators.cleaning import dedup_first, dedup_latest
 from docmarts.plans.common import raw
+from docmarts.session import saved
 
 # Log-odds are divided by this before the logistic map, so scores spread over (0, 1).
 _MARGIN_SCALE = 10.0
@@ -155,8 +156,9 @@ def recommend_products_implicit(spark: SparkSession, source_dir: str, k: int = 1
     from docmarts.sinks.tables import replace_table
     from docmarts.sources.collections import read_table
     catalog = raw(spark, source_dir, "product_price_history").select("product_id").distinct()
-    train, _ = holdout_split(interactions(spark, source_dir))
-    lists = top_products(train, catalog, k)
+    # Both are read several times: stored, the event log is cleaned and its details are parsed only once.
+    train, _ = holdout_split(saved(interactions(spark, source_dir), "interactions"))
+    lists = top_products(saved(train, "training-interactions"), catalog, k)
     path = f"{run_dir(spark, 'recommendations')}/product_lists"
     replace_table(lists, path)
     return read_table(spark, path)
