@@ -63,10 +63,13 @@ def recommendation_hit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_products_recommended(spark: SparkSession, source_dir: str, rsd: float = 0.005) -> DataFrame:
     """Per model version: documents (exact) and a HyperLogLog++ estimate of distinct products."""
     docs = distinct_documents(raw(spark, source_dir, "user_recommendations"))
-    return docs.select("model_version", "_id", F.explode_outer("recommended_products").alias("p")) \
-        .groupBy("model_version").agg(
-            F.count_distinct("_id").alias("documents"),
-            F.approx_count_distinct("p", rsd).cast("double").alias("approx_products"))
+    # Counted apart: beside a distinct count Spark would keep a sketch of 50 kB for each document, not for each version.
+    documents = docs.groupBy("model_version").agg(F.count("_id").alias("documents"))
+    products = docs.select("model_version", F.explode("recommended_products").alias("p")) \
+        .groupBy("model_version").agg(F.approx_count_distinct("p", rsd).alias("approx_products"))
+    return documents.unionByName(products, allowMissingColumns=True).groupBy("model_version").agg(
+        F.max("documents").alias("documents"),
+        F.coalesce(F.max("approx_products"), F.lit(0)).cast("double").alias("approx_products"))
 
 
 def viewed_together(events: DataFrame, top: int = 10) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from docmarts.plans import learning
+from docmarts.plans import learning, recommendations
 from docmarts.session import run_dir
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_interactions_are_worked_out_once(spark, monkeypatch):
     base, seen = run_dir(spark, "growth"), spark.sparkContext.accumulator(0)
     spark.createDataFrame([("a", 1, 5), ("b", 2, 6)], "_id string, _seq long, product_id long") \
@@ -22,3 +28,13 @@ def test_interactions_are_worked_out_once(spark, monkeypatch):
     monkeypatch.setattr(learning, "interactions", lambda *_: events.withColumn("user_id", F.udf(noted, "long")("user_id")))
     assert learning.recommend_products_implicit(spark, base).count() == 6
     assert seen.value == 12
+
+
+def test_product_sketches_are_kept_by_version_only(spark):
+    base = run_dir(spark, "growth")
+    rows = [("a", 1, "v1", [1, 2]), ("a", 1, "v1", [1, 2]), ("b", 2, "v1", [2, 3]), ("c", 3, None, None), (None, 4, "v2", [None])]
+    spark.createDataFrame(rows, "_id string, _seq long, model_version string, recommended_products array<long>") \
+        .write.parquet(f"{base}/user_recommendations.parquet")
+    found = recommendations.approx_distinct_products_recommended(spark, base)
+    assert {tuple(r) for r in found.collect()} == {("v1", 2, 3.0), (None, 1, 0.0), ("v2", 0, 0.0)}
+    assert not re.search(r"keys=\[[^\]]*\b_id#[^\]]*\], functions=\[[^\n]*approx_count_distinct", plan_of(found))
