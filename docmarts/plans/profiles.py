@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,46 +126,45 @@ def conflicting_replays(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def _quality_rows(df: DataFrame, table: str) -> DataFrame:
-    """Unpivot a raw table to (table, column, digest of the value, empty, bad time) per cell."""
-    cells = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.StringType):
-            text, empty = c, (c == "")
-        elif isinstance(f.dataType, (T.ArrayType, T.MapType)):
-            text, empty = F.to_json(c), (F.size(c) == 0)
-        elif isinstance(f.dataType, T.StructType):
-            text, empty = F.to_json(c), F.lit(False)
-        else:
-            text, empty = c.cast("string"), F.lit(False)
-        bad = bad_time_text(c) if (f.name in TIME_TEXT_COLUMNS and isinstance(f.dataType, T.StringType)) \
-            else F.lit(False)
-        digest = F.when(text.isNotNull(), F.xxhash64(text))
-        cells.append(F.struct(F.lit(f.name).alias("column_name"), digest.alias("value"),
-                              F.coalesce(empty, F.lit(False)).alias("empty"),
-                              F.coalesce(bad, F.lit(False)).alias("bad")))
-    return df.select(F.lit(table).alias("table_name"), F.explode(F.array(*cells)).alias("cell")) \
-        .select("table_name", "cell.*")
+# Added to four times the number of a cell's column.
+EMPTY, BAD_TIME = 1, 2
+
+
+def _quality_cells(c: Column, f: T.StructField, number: int) -> list[Column]:
+    """A raw cell as two numbers: its column's with whether it is empty or a bad time, and its value's digest."""
+    if isinstance(f.dataType, T.StringType):
+        text, empty = c, (c == "")
+    elif isinstance(f.dataType, (T.ArrayType, T.MapType)):
+        text, empty = F.to_json(c), (F.size(c) == 0)
+    elif isinstance(f.dataType, T.StructType):
+        text, empty = F.to_json(c), F.lit(False)
+    else:
+        text, empty = c.cast("string"), F.lit(False)
+    bad = bad_time_text(c) if (f.name in TIME_TEXT_COLUMNS and isinstance(f.dataType, T.StringType)) else F.lit(False)
+    kind = F.lit(4 * number) + F.when(empty, EMPTY).otherwise(0) + F.when(bad, BAD_TIME).otherwise(0)
+    return [kind.alias("kind"), F.when(text.isNotNull(), F.xxhash64(text)).alias("value")]
 
 
 def raw_quality_report_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    cells = None
+    names, cells = [], []
     for name in COLLECTIONS:
         # As it lies there: no declared column added, no value cast.
-        q = _quality_rows(spark.read.option("mergeSchema", True).parquet(raw_path(source_dir, name)), name)
-        cells = q if cells is None else cells.unionByName(q)
+        df = spark.read.option("mergeSchema", True).parquet(raw_path(source_dir, name))
+        for f in df.schema.fields:
+            # A task reads one column, so it holds the distinct values of that one, not of all.
+            cells.append(df.select(*_quality_cells(F.col(f"`{f.name}`"), f, len(names))))
+            names.append(F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name")))
     # Grouping on the value first counts distinct values without an Expand
     # and bounds a frequent value to one partial row per task.
-    per_value = cells.groupBy("table_name", "column_name", "value", "empty", "bad").agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("table_name", "column_name").agg(
+    per_value = reduce(DataFrame.union, cells).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    having = lambda flag: F.sum(F.when(F.col("kind").bitwiseAND(flag) != 0, F.col("n")).otherwise(0))
+    return per_value.groupBy(F.shiftright("kind", 2).alias("number")).agg(
         F.sum("n").alias("total_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(F.col("empty"), F.col("n")).otherwise(0)).alias("empty_count"),
-        F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("bad_time_count"),
+        having(EMPTY).alias("empty_count"),
+        having(BAD_TIME).alias("bad_time_count"),
         F.count("value").alias("distinct_count"),
-    ).select("table_name", "column_name",
+    ).withColumn("name", F.get(F.array(*names), F.col("number"))).select("name.table_name", "name.column_name",
              *[F.col(c).cast("bigint").alias(c) for c in
                ("total_rows", "null_count", "empty_count", "bad_time_count", "distinct_count")])
 

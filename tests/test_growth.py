@@ -6,8 +6,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from docmarts.plans import learning, recommendations
+from docmarts.plans import learning, profiles, recommendations
 from docmarts.session import run_dir
+from docmarts.sources.collections import COLLECTIONS
 
 
 def plan_of(df) -> str:
@@ -38,3 +39,14 @@ def test_product_sketches_are_kept_by_version_only(spark):
     found = recommendations.approx_distinct_products_recommended(spark, base)
     assert {tuple(r) for r in found.collect()} == {("v1", 2, 3.0), (None, 1, 0.0), ("v2", 0, 0.0)}
     assert not re.search(r"keys=\[[^\]]*\b_id#[^\]]*\], functions=\[[^\n]*approx_count_distinct", plan_of(found))
+
+
+def test_quality_report_reads_one_column_in_a_task(spark):
+    base = run_dir(spark, "growth")
+    for name in COLLECTIONS:
+        spark.createDataFrame([("a", 1, "2025-03-01T10:00:00"), ("b", 1, "soon"), ("c", None, "")], "_id string, _seq long, timestamp string") \
+            .write.parquet(f"{base}/{name}.parquet")
+    found = profiles.raw_quality_report_of(spark, base)
+    assert {tuple(r)[1:] for r in found.collect()} == {("_id", 3, 0, 0, 0, 3), ("_seq", 3, 1, 0, 0, 1), ("timestamp", 3, 0, 1, 1, 3)}
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan_of(found))
+    assert scans and not any("," in columns for columns in scans)
