@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from docmarts.operators.graphs import pagerank
 from docmarts.operators.cleaning import dedup_latest
 from docmarts.operators.similarity import near_duplicates
 from docmarts.plans import events, graphs, learning, moderation, recommendations, sessions
@@ -171,3 +172,21 @@ def test_product_lists_are_ten_distinct_catalog_products(spark, sf_dir):
     assert lists.join(catalog, "product_id", "left_anti").count() == 0
     train, held = learning.holdout_split(learning.interactions(spark, sf_dir))
     assert per_user.count() == train.select("user_id").distinct().count()
+
+
+def test_pagerank_computes_its_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(weight):
+        seen.add(1)
+        return weight
+
+    rows = [("a", "b", 1.0), ("b", "c", 2.0), ("b", "a", 2.0), ("c", "d", 1.0)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight double") \
+        .withColumn("weight", F.udf(counted, "double")("weight"))
+    ranks = {r["page"]: r["rank"] for r in pagerank(edges, tol=1e-4).collect()}
+    assert seen.value == len(rows)
+    assert set(ranks) == set("abcd") and abs(sum(ranks.values()) - 1) < 1e-9
+    base = 0.15 / 4 + 0.85 * ranks["d"] / 4
+    assert abs(ranks["a"] - base - 0.85 * ranks["b"] / 2) < 1e-3 and abs(ranks["d"] - base - 0.85 * ranks["c"]) < 1e-3
+    assert pagerank(edges.limit(0)).count() == 0
