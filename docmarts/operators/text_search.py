@@ -4,7 +4,8 @@ Texts are kept as blocks of bounded size, ordered by their heaviest words, and
 for each block the greatest weight of every word is known.  From these follows
 the best similarity that a block can offer a query.  A query first searches its
 most promising block, then only those that could still beat what it has found.
-Inside a block an inverted index adds up the weights of common words.
+Inside a block a matrix product compares the frequent words and an inverted
+index the rare ones.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from docmarts.session import saved
 
 FOUND = "query long, text long, similarity double"
+#: Words in more than this share of a block's texts are compared by matrix product.
+FREQUENT = 1 / 16
+#: More than single precision can be off in the similarity of two texts.
+ROUNDING = 1e-4
 
 
 def word_vectors(texts: DataFrame) -> DataFrame:
@@ -42,31 +47,68 @@ def word_vectors(texts: DataFrame) -> DataFrame:
 
 
 def search_block(texts: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The k most similar texts of a block for each query; those without a common word are left out."""
+    """The k most similar texts of a block for each query; those without a common word are left out.
+
+    Words that many texts have make the columns of a matrix, so that one product
+    compares them for all pairs; the others are looked up in an inverted index.
+    The product is in single precision, and the pairs that may be among the best
+    are added up again in double.
+    """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(texts) and len(queries):
-        lists = texts["words"].combine_chunks()
-        words, weights = lists.flatten().to_numpy(), texts["weights"].combine_chunks().flatten().to_numpy()
+        words, weights, holder = flat(texts)
         order = np.argsort(words, kind="stable")
-        holder = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())[order]
-        weights, ids = weights[order], texts["id"].to_numpy()
-        known, first = np.unique(words[order], return_index=True)
-        last = np.append(first[1:], len(words))
-        for query, own, own_weights in zip(queries["id"].to_numpy(), queries["words"], queries["weights"]):
-            own, own_weights = own.values.to_numpy(), own_weights.values.to_numpy()
+        words, weights, holder = words[order], weights[order], holder[order]
+        known, first, having = np.unique(words, return_index=True, return_counts=True)
+        frequent = having > len(texts) * FREQUENT
+        column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        groups = max(k, -(-len(texts) // 64))
+        size = groups * -(-len(texts) // groups)  # the rows beyond the texts are zero
+        exact = np.zeros((size, frequent.sum()))
+        at = np.repeat(column, having)
+        exact[holder[at >= 0], at[at >= 0]] = weights[at >= 0]
+        rough = np.ascontiguousarray(exact.T, np.float32)
+        ids = texts["id"].to_numpy()
+        for start in range(0, len(queries), 64):
+            part = queries.slice(start, 64)
+            own, own_weights, asking = flat(part)
             place = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            common = np.flatnonzero(known[place] == own)
-            scores = np.zeros(len(texts))
-            for i in common:
-                a, b = first[place[i]], last[place[i]]
-                scores[holder[a:b]] += own_weights[i] * weights[a:b]  # a text has a word once
-            best = np.argpartition(-scores, k - 1)[:k] if len(scores) > k else np.arange(len(scores))
-            best = best[scores[best] > 0]
-            found.append((np.full(len(best), query), ids[best], np.minimum(scores[best], 1.0)))
+            common = known[place] == own
+            place, own_weights, asking = place[common], own_weights[common], asking[common]
+            wanted = np.zeros((len(part), exact.shape[1]))
+            dense = frequent[place]
+            wanted[asking[dense], column[place[dense]]] = own_weights[dense]
+            scores = wanted.astype(np.float32) @ rough
+            rare = None if dense.all() else np.zeros(scores.shape)
+            for word, weight, query in zip(place[~dense], own_weights[~dense], asking[~dense]):
+                a = first[word]
+                b = a + having[word]
+                rare[query, holder[a:b]] += weight * weights[a:b]  # a text has a word once
+            if rare is not None:
+                scores += rare
+            # k groups of texts have a score that high, so the k best are at least as good.
+            tops = scores.reshape(len(part), -1, groups).max(axis=1)
+            least = np.partition(tops, groups - k, axis=1)[:, groups - k] - ROUNDING
+            query, text = np.divmod(np.flatnonzero(scores >= np.maximum(least, np.finfo(np.float32).tiny)[:, None]), size)
+            score = np.einsum("ij,ij->i", wanted[query], exact[text])
+            if rare is not None:
+                score += rare[query, text]
+            best = np.lexsort([-score, query])
+            query, text, score = query[best], text[best], score[best]
+            nth = np.arange(len(query)) - np.searchsorted(query, query)
+            query, text, score = (x[(nth < k) & (score > 0)] for x in (query, text, score))
+            found.append((part["id"].to_numpy()[query], ids[text], np.minimum(score, 1.0)))
     return pa.table(dict(zip(("query", "text", "similarity"), (np.concatenate(c) for c in zip(*found)))))
 
 
-def most_similar(texts: DataFrame, queries: DataFrame, k: int, block: int = 16_384) -> DataFrame:
+def flat(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the vectors, their weights, and the row that each belongs to."""
+    lists = vectors["words"].combine_chunks()
+    return (lists.flatten().to_numpy(), vectors["weights"].combine_chunks().flatten().to_numpy(),
+            np.repeat(np.arange(len(vectors)), lists.value_lengths().to_numpy()))
+
+
+def most_similar(texts: DataFrame, queries: DataFrame, k: int, block: int = 32_768) -> DataFrame:
     """The k ``texts`` most similar to each of ``queries``, both as ``word_vectors`` gives them.
 
     Returns query, text and similarity (above 0) with up to k rows for each

@@ -178,7 +178,7 @@ def support_backlog_daily(spark: SparkSession, source_dir: str,
                         F.col("backlog").cast("bigint").alias("backlog"))
 
 
-def similar_resolved(tickets: DataFrame, k: int = 5, block: int = 16_384) -> DataFrame:
+def similar_resolved(tickets: DataFrame, k: int = 5, block: int = 32_768) -> DataFrame:
     """For each unresolved ticket the k closed ones with the most similar messages.
 
     ``tickets`` has ticket_id, status and messages, one row per ticket.  Tickets

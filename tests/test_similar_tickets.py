@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from docmarts.operators.text_search import search_block
 from docmarts.plans.tickets import current_tickets, similar_resolved, ticket_versions
 from docmarts.plans.common import raw
 
@@ -53,3 +57,39 @@ def test_odd_tickets_in_small_blocks(spark, block):
     tickets = spark.createDataFrame(rows, "ticket_id long, status string, messages array<string>")
     check_against_all_pairs(tickets.collect(), similar_resolved(tickets, block=block).collect())
     assert similar_resolved(tickets.limit(0)).count() == 0
+
+
+def test_block_of_frequent_and_rare_words():
+    # Made-up vectors: half of the words are frequent, the others rare.
+    rng = np.random.default_rng(4)
+
+    def vectors(count, start):
+        words = [np.unique(np.append(rng.integers(0, 40, 20), rng.integers(40, 2000, 5))) for _ in range(count)]
+        weights = [w / np.sqrt((w * w).sum()) for w in (rng.random(len(x)) + 0.1 for x in words)]
+        return pa.table({"id": np.arange(count) + start, "words": pa.array(words, pa.list_(pa.int64())),
+                         "weights": pa.array(weights, pa.list_(pa.float64()))})
+
+    def matrix(table):
+        rows = np.zeros((len(table), 2000))
+        for row, words, weights in zip(rows, table["words"].to_pylist(), table["weights"].to_pylist()):
+            row[words] = weights
+        return rows
+
+    texts, queries = vectors(20_000, 0), vectors(2_000, 100_000)
+    began = time.perf_counter()
+    found = search_block(texts, queries, 5)
+    took = time.perf_counter() - began
+    all_texts = matrix(texts).T
+    holders = [np.flatnonzero(row) for row in all_texts]
+    began = time.perf_counter()
+    cosine = np.zeros((100, len(texts)))
+    for scores, words, weights in zip(cosine, queries["words"].to_pylist(), queries["weights"].to_pylist()):
+        for word, weight in zip(words, weights):
+            scores[holders[word]] += weight * all_texts[word, holders[word]]
+    word_by_word = time.perf_counter() - began
+    score = found["similarity"].to_numpy().reshape(-1, 5)[:100]
+    assert np.allclose(score, -np.sort(-cosine, axis=1)[:, :5], atol=1e-12)
+    text = found["text"].to_numpy().reshape(-1, 5)[:100]
+    assert np.allclose(np.take_along_axis(cosine, text, axis=1), score, atol=1e-12)
+    # Adding up the frequent words one by one takes four to five times as long as this loop does for a hundred queries.
+    assert took < 2.5 * word_by_word
