stream_ticket_context: parse times and details of purchases only

Symptom: The ticket stream spent most of its JVM time before the first shuffle of the event log.
Evidence: That stage took 44 of about 64 JVM CPU seconds for 1.44 million events, parsing the time and JSON details of every event although only purchases use them.
Fix: The time and details are parsed where the event type is purchase; other events keep their id and version, which still decide what the first version of an event is.
Effect: at 1 GB of input CPU 2427 -> 2408 s, shuffle 0.62 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 12198 -> 8204 s, shuffle 3.71 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 86 -> 52 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 2500 -> 1973 s, shuffle 0.62 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -83,9 +83,12 @@ def follow_purchases(spark: SparkSession, folder: str, state_dir: str, max_files
     overwrites its own folder.
     """
     kind = normalize_label("event_type")
+    # Of other events only the id and version count; their times and details are never parsed.
+    of_purchase = lambda value: F.when(kind == "purchase", value)
     events = read_stream(spark, folder, "event_logs", max_files).select(
-        "event_id", "_seq", F.when(kind == "purchase", F.col("user_id")).alias("user_id"),
-        F.unix_micros(parse_utc("timestamp").cast("timestamp")).alias("micros"), parse_details("details")["product_id"].alias("product_id"))
+        "event_id", "_seq", of_purchase(F.col("user_id")).alias("user_id"),
+        of_purchase(F.unix_micros(parse_utc("timestamp").cast("timestamp"))).alias("micros"),
+        of_purchase(parse_details("details")["product_id"]).alias("product_id"))
     first = events.groupBy("event_id").agg(
         F.min_by(F.struct("_seq", "user_id", "micros", "product_id"), "_seq").alias("first"), F.collect_set("user_id").alias("users"))
 

@@ -8,7 +8,7 @@ import pytest
 
 from docmarts.plans.common import raw
 from docmarts.session import run_dir
-from docmarts.streaming.tickets import TICKET_CONTEXT_SQL, stream_ticket_context, ticket_context
+from docmarts.streaming.tickets import TICKET_CONTEXT_SQL, follow_purchases, stream_ticket_context, ticket_context
 from tests.arrivals import deliver, split_table
 from tests.compare import assert_same, rows_of
 from tests.conftest import duck_for
@@ -62,6 +62,20 @@ def test_late_purchases_correct_earlier_rows(spark):
     assert rows_of(written) == rows_of(written.distinct())
 
 
+def test_only_purchases_are_parsed(spark):
+    base = run_dir(spark, "context-test")
+    # Made-up event versions; the first of event 1 is a view.
+    details = '{"product_id": 10}'
+    events = [("a", 1, 1, "2025-03-01", "view", 7, "s", details), ("b", 2, 1, "2025-03-02", "purchase", 7, "s", details),
+              ("c", 3, 2, "1970-01-01T00:00:01Z", " PURCHASE ", 7, "s", details), ("c", 3, 2, "1970-01-01T00:00:01Z", " PURCHASE ", 7, "s", details),
+              ("d", 4, 3, "soon", "purchase", 7, "s", "{"), ("e", 5, 4, "2025-03-01", None, 7, "s", details),
+              ("f", 6, 5, "2025-03-01", "purchase", None, "s", details)]
+    spark.createDataFrame(events, EVENTS).write.parquet(f"{base}/event_logs")
+    follow_purchases(spark, f"{base}/event_logs", f"{base}/state", None)
+    told = spark.read.parquet(f"{base}/state/purchases/*").select("event_id", "user_id", "_seq", "micros", "product_id")
+    assert rows_of(told) == [(1, 7, 1, None, None), (2, 7, 3, 1_000_000, 10), (3, 7, 4, None, None)]
+
+
 def test_no_documents(spark, small_dir):
     base = run_dir(spark, "context-test")
     for name in ("event_logs", "support_tickets"):
