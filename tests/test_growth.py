@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from docmarts.operators.pairs import pair_counts
 from docmarts.plans import learning, profiles, recommendations
 from docmarts.session import run_dir
 from docmarts.sources.collections import COLLECTIONS
@@ -50,3 +51,19 @@ def test_quality_report_reads_one_column_in_a_task(spark):
     assert {tuple(r)[1:] for r in found.collect()} == {("_id", 3, 0, 0, 0, 3), ("_seq", 3, 1, 0, 0, 1), ("timestamp", 3, 0, 1, 1, 3)}
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan_of(found))
     assert scans and not any("," in columns for columns in scans)
+
+
+def test_members_of_ordinary_groups_are_shuffled_once(spark):
+    path = run_dir(spark, "growth")
+    spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3), ("c", 1), ("c", None), (None, 1), (None, 2)],
+                          "session string, product long").write.parquet(path)
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = pair_counts(spark.read.parquet(path), "session", "product")
+        assert sorted(map(tuple, pairs.collect())) == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]
+        final = plan_of(pairs).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    shuffles = re.findall(r"^[ :+-]*Exchange hashpartitioning\((\w+)#", final, re.MULTILINE)
+    assert sorted(shuffles) == ["item", "session"], final
