@@ -9,12 +9,12 @@ split into loads, and a load without documents changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmarts.operators.cleaning import dedup_first
 from docmarts.plans.common import raw
 from docmarts.plans.marts import USER_ACTIVITY_COLUMNS, user_activity
 from docmarts.plans.refresh import USER_ACTIVITY_INPUTS
@@ -24,29 +24,39 @@ from docmarts.sinks.tables import replace_table, table_exists
 from docmarts.sources.collections import read_table
 
 
+def _same(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> Column:
+    """True where both sides have the same ``columns``; null equals null."""
+    return reduce(lambda a, b: a & b, (rows[c].eqNullSafe(others[c]) for c in columns))
+
+
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on all columns of ``keys``, where null equals null."""
-    return rows.join(keys, reduce(lambda a, b: a & b, (rows[k].eqNullSafe(keys[k]) for k in keys.columns)), how)
+    return rows.join(keys, _same(rows, keys, keys.columns), how)
 
 
-def merge_staged(spark: SparkSession, path: str, documents: DataFrame, name: str) -> DataFrame:
+def merge_staged(spark: SparkSession, path: str, documents: DataFrame, name: str) -> DataFrame | None:
     """Merge a load into the staged first rows at ``path``; returns the users whose rows it may have changed.
 
-    Rows stay as they are before incomplete ones are dropped: an incomplete
-    first row also keeps later ones of its key out.
+    None if there are no documents; the table is left alone then.  Rows stay as
+    they are before incomplete ones are dropped: an incomplete first row also
+    keeps later ones of its key out.
     """
     key = list(SPECS[name].key)
     arrived = saved(first_rows(documents, SPECS[name]), "arrived")
+    if arrived.isEmpty():
+        return None
     users = arrived.select("user_id")
     if table_exists(spark, path):
         staged = read_table(spark, path)
-        keys = arrived.select(*key)
-        known = saved(_matching(staged, keys, "left_semi"), "arrived-before")
-        # The former owner of a key may lose it.
-        users = users.union(known.select("user_id"))
         order = ["_seq", *([POS] if POS in arrived.columns else [])]
-        first = dedup_first(known.unionByName(arrived, allowMissingColumns=True), key, order)
-        arrived = _matching(staged, keys, "left_anti").unionByName(first, allowMissingColumns=True)
+        place = lambda rows: F.struct(*[part for c in order for part in (rows[c].isNull(), rows[c])])  # nulls last
+        # Each side has one row per key, so of two that meet the later one goes and no others need comparing.
+        met = saved(staged.join(arrived, _same(staged, arrived, key)).select(
+            *[staged[k] for k in key], staged["user_id"].alias("owner"), (place(staged) <= place(arrived)).alias("stays")), "arrived-before")
+        # The former owner of a key may lose it.
+        users = users.union(met.select("owner"))
+        arrived = _matching(staged, met.where("not stays").select(*key), "left_anti").unionByName(
+            _matching(arrived, met.where("stays").select(*key), "left_anti"), allowMissingColumns=True)
     replace_table(arrived, path)
     return users
 
@@ -57,8 +67,9 @@ def apply_load(spark: SparkSession, store_dir: str, load: dict[str, DataFrame])
     None as long as no load had documents.
     """
     mart_path = f"{store_dir}/user_activity_mart"
-    users = [merge_staged(spark, f"{store_dir}/staged/{name}", documents, name)
-             for name, documents in load.items() if name in USER_ACTIVITY_INPUTS and not documents.isEmpty()]
+    merged = [merge_staged(spark, f"{store_dir}/staged/{name}", documents, name)
+              for name, documents in load.items() if name in USER_ACTIVITY_INPUTS]
+    users = [u for u in merged if u is not None]
     if users:
         touched = saved(reduce(DataFrame.union, users).distinct(), "touched-users")
 
